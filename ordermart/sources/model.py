@@ -42,7 +42,8 @@ class SalesModel:
     """The eight model tables as DataFrames.
 
     ``orders`` holds the current version of each order and ``lines`` the distinct order lines; the
-    other six are the raw tables as read.
+    other six are the raw tables as read. ``order_versions``, when present, is the raw order headers
+    with every delivered version, for analyses of the deliveries themselves.
     """
 
     categories: DataFrame
@@ -53,13 +54,14 @@ class SalesModel:
     customers: DataFrame
     orders: DataFrame
     lines: DataFrame
+    order_versions: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.lines.sparkSession
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {f.name: getattr(self, f.name) for f in fields(self) if getattr(self, f.name) is not None}
 
     def replace(self, **tables: DataFrame) -> "SalesModel":
         return SalesModel(**{**self.tables(), **tables})
@@ -74,6 +76,7 @@ def model_from_raw(raw: dict[str, DataFrame]) -> SalesModel:
         **{name: raw[name] for name in DIMENSIONS},
         orders=current_orders(raw["order_headers"]),
         lines=distinct_lines(raw["order_details"]),
+        order_versions=raw.get("order_headers"),
     )
 
 
