@@ -1,2 +1,2 @@
-"""Relational building blocks Spark has no single operator for: exact global orderings at scale,
-NOT IN with SQL NULL rules, and size-checked broadcasts."""
+"""Relational building blocks Spark has no single operator for: exact global orderings at scale
+and NOT IN with SQL NULL rules."""

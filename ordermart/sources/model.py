@@ -22,14 +22,14 @@ LINE_COLUMNS = ("order_detail_id", "order_id", "product_id", "quantity")
 def current_orders(order_headers: DataFrame) -> DataFrame:
     """One row per order_id: the version with the latest ``loaded_at``.
 
-    Versions equal in (order_id, loaded_at) are identical copies, so the maximum of the struct led by
-    ``loaded_at`` picks exactly that row. This is one aggregation keyed by order_id with a map-side
-    partial step, so repeated deliveries collapse before the shuffle.
+    Versions equal in (order_id, loaded_at) are identical copies, so taking each column from the row
+    with the greatest ``loaded_at`` reproduces exactly that version. ``max_by`` keeps fixed-width
+    buffers, so this plans as a hash aggregation with a map-side partial step: repeated deliveries
+    collapse before the shuffle on order_id.
     """
     rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "loaded_at")]
-    latest = F.max(F.struct("loaded_at", *rest)).alias("v")
-    return (order_headers.groupBy("order_id").agg(latest)
-            .select("order_id", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at")))
+    return order_headers.groupBy("order_id").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in rest], F.max("loaded_at").alias("loaded_at"))
 
 
 def distinct_lines(order_details: DataFrame) -> DataFrame:
