@@ -9,4 +9,6 @@ until the caller acts on them and Catalyst plans each one as a whole.
 
 from ordermart.sources.model import SalesModel, load_raw_model
 
+__version__ = "0.1.0"
+
 __all__ = ["SalesModel", "load_raw_model"]

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import customers, employees, orders, products, suppliers, trends
+from ordermart.plans import (approx, behaviour, customers, employees, geography, orders, products, report,
+                             rollups, suppliers, trends)
+from ordermart.sources import load
 from ordermart.sources.model import load_raw_model
+from ordermart.sources.store import output_dir
 
 
 def top_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,3 +170,73 @@ def category_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_vs_returning_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.new_vs_returning_revenue(load_raw_model(spark, tables_dir))
+
+
+def revenue_rollup_by_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.revenue_rollup_by_geography(load_raw_model(spark, tables_dir))
+
+
+def category_shipper_year_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.category_shipper_year_cube(load_raw_model(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_cohort_retention(load_raw_model(spark, tables_dir))
+
+
+def customer_order_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_order_intervals(load_raw_model(spark, tables_dir))
+
+
+def customers_active_every_recent_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customers_active_every_recent_month(load_raw_model(spark, tables_dir))
+
+
+def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_360(load_raw_model(spark, tables_dir))
+
+
+def customer_location_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.customer_location_keys(load_raw_model(spark, tables_dir))
+
+
+def average_spend_by_city_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.average_spend_by_city_ci(load_raw_model(spark, tables_dir))
+
+
+def duplicate_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.duplicate_customer_groups(load_raw_model(spark, tables_dir))
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(load_raw_model(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(load_raw_model(spark, tables_dir))
+
+
+def approx_top_products_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products_by_units(load_raw_model(spark, tables_dir))
+
+
+def sampled_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_revenue_by_category(load_raw_model(spark, tables_dir))
+
+
+def load_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the model under the shared folder; one row of counts per raw table."""
+    return load.load_sales_model(spark, tables_dir, output_dir(spark, "load_sales_model", tables_dir))
+
+
+def validate_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.validate_sales_model(spark, tables_dir, output_dir(spark, "validate_sales_model", tables_dir))
+
+
+def quarantine_bad_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.quarantine_bad_order_lines(spark, tables_dir,
+                                           output_dir(spark, "quarantine_bad_order_lines", tables_dir))
+
+
+def full_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.full_analysis_report(spark, tables_dir, output_dir(spark, "full_analysis_report", tables_dir))

@@ -39,19 +39,21 @@ def build_session(master: str | None = None, app_name: str = "ordermart",
     return builder.getOrCreate()
 
 
+_LOCAL_FALLBACK: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``.
 
     On a cluster this setting must name storage every executor can reach. Only a local-mode session
-    without the setting gets a fresh temporary folder, which is then recorded in the session.
+    without the setting gets a fresh temporary folder (one per session, remembered here).
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="ordermart-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        path = _LOCAL_FALLBACK.setdefault(id(spark.sparkContext), tempfile.mkdtemp(prefix="ordermart-"))
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path.rstrip("/") + "/rdd")

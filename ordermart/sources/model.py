@@ -42,8 +42,9 @@ class SalesModel:
     """The eight model tables as DataFrames.
 
     ``orders`` holds the current version of each order and ``lines`` the distinct order lines; the
-    other six are the raw tables as read. ``order_versions``, when present, is the raw order headers
-    with every delivered version, for analyses of the deliveries themselves.
+    other six are the raw tables as read. ``order_versions`` and ``delivered_lines``, when present,
+    are the raw order headers and order lines with every delivery, for analyses of the deliveries
+    themselves.
     """
 
     categories: DataFrame
@@ -55,6 +56,7 @@ class SalesModel:
     orders: DataFrame
     lines: DataFrame
     order_versions: DataFrame | None = None
+    delivered_lines: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -77,6 +79,7 @@ def model_from_raw(raw: dict[str, DataFrame]) -> SalesModel:
         orders=current_orders(raw["order_headers"]),
         lines=distinct_lines(raw["order_details"]),
         order_versions=raw.get("order_headers"),
+        delivered_lines=raw.get("order_details"),
     )
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -17,7 +16,5 @@ def spark():
     session = build_session("local[8]", app_name="ordermart-tests", shuffle_partitions=8,
                             extra={"spark.ui.showConsoleProgress": "false",
                                    "spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ordermart-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
