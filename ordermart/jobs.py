@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import (approx, behaviour, customers, employees, geography, orders, products, report,
-                             rollups, suppliers, trends)
+from ordermart.plans import (approx, behaviour, customers, employees, geography, maintenance, orders, products,
+                             report, rollups, suppliers, trends)
 from ordermart.sources import load
 from ordermart.sources.model import load_raw_model
 from ordermart.sources.store import output_dir
+from ordermart.streaming import orders as streams
+
+# Load days applied per batch by the scheduled maintenance jobs (about a year of deliveries).
+MAINTENANCE_DAYS_PER_BATCH = 366
 
 
 def top_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,3 +244,33 @@ def quarantine_bad_order_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 def full_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.full_analysis_report(spark, tables_dir, output_dir(spark, "full_analysis_report", tables_dir))
+
+
+def stream_order_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_order_upserts(spark, tables_dir, output_dir(spark, "stream_order_upserts", tables_dir))
+
+
+def stream_daily_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_daily_order_counts(spark, tables_dir, output_dir(spark, "stream_daily_order_counts", tables_dir))
+
+
+def stream_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_late_orders(spark, tables_dir, output_dir(spark, "stream_late_orders", tables_dir))
+
+
+def stream_hourly_load_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_hourly_load_volume(spark, tables_dir, output_dir(spark, "stream_hourly_load_volume", tables_dir))
+
+
+def stream_revenue_by_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_revenue_by_order_date(spark, tables_dir, output_dir(spark, "stream_revenue_by_order_date", tables_dir))
+
+
+def merge_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.merge_order_corrections(spark, tables_dir, output_dir(spark, "merge_order_corrections", tables_dir),
+                           days_per_batch=MAINTENANCE_DAYS_PER_BATCH)
+
+
+def incremental_monthly_revenue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.incremental_monthly_revenue_refresh(spark, tables_dir, output_dir(spark, "incremental_monthly_revenue_refresh", tables_dir),
+                           days_per_batch=MAINTENANCE_DAYS_PER_BATCH)
