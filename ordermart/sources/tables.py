@@ -83,3 +83,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}
+
+
+def read_table_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read every ``<name>*.parquet`` file in ``tables_dir`` as one table: the layout of tables that
+    arrive as a series of files, as streamed tables do."""
+    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
