@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import (approx, behaviour, customers, employees, geography, maintenance, orders, products,
-                             report, rollups, suppliers, trends)
+from ordermart.plans import (approx, behaviour, customers, employees, geography, graph, maintenance, models, orders,
+                             products, report, rollups, suppliers, trends)
 from ordermart.sources import load
 from ordermart.sources.model import load_raw_model
 from ordermart.sources.store import output_dir
@@ -274,3 +274,23 @@ def merge_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_monthly_revenue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.incremental_monthly_revenue_refresh(spark, tables_dir, output_dir(spark, "incremental_monthly_revenue_refresh", tables_dir),
                            days_per_batch=MAINTENANCE_DAYS_PER_BATCH)
+
+
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(load_raw_model(spark, tables_dir))
+
+
+def customer_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_churn_model(load_raw_model(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations(load_raw_model(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(load_raw_model(spark, tables_dir))
+
+
+def product_copurchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.product_copurchase_rank(load_raw_model(spark, tables_dir))
