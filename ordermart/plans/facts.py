@@ -43,6 +43,20 @@ def dated_lines(m: SalesModel) -> DataFrame:
             .withColumn("revenue", revenue("quantity", "price")))
 
 
+def customer_product_revenue(m: SalesModel, *product_columns: str) -> DataFrame:
+    """Units and exact revenue per (order customer_id, product) over sales lines.
+
+    Lines meet their orders, are summed per (customer, product) (a shuffle on both keys, so neither a
+    large account nor a best-selling product concentrates in one task) and are priced at that grain:
+    revenue = price * units, exactly the sum of the line revenues. NULL customer ids are one group.
+    """
+    orders = m.orders.select("order_id", "customer_id")
+    units = (m.lines.join(orders, "order_id").groupBy("customer_id", "product_id")
+             .agg(F.sum("quantity").alias("units")))
+    products = m.products.select("product_id", "price", *product_columns)
+    return units.join(products, "product_id").withColumn("revenue", F.col("units") * F.col("price"))
+
+
 def anchor_date(m: SalesModel) -> Column:
     """The latest order date of all current orders, as a scalar subquery (computed once)."""
     return m.orders.agg(F.max("new_order_date")).scalar()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import div_half_up
 from ordermart.functions.text import match_key, place_key
-from ordermart.plans.facts import sales_lines
+from ordermart.plans.facts import customer_product_revenue
 from ordermart.plans.oracle import MODEL_CTE, half_up
 from ordermart.sources.model import SalesModel
 
@@ -35,7 +35,7 @@ def average_spend_by_city_ci(m: SalesModel) -> DataFrame:
 
     Case and outer-space variants of a place never split a group.
     """
-    spend = sales_lines(m).groupBy("customer_id").agg(F.sum("revenue").alias("_spend"))
+    spend = customer_product_revenue(m).groupBy("customer_id").agg(F.sum("revenue").alias("_spend"))
     keyed = customer_location_keys(m).join(spend, "customer_id", "left")
     per = keyed.groupBy("country_key", "city_key").agg(
         F.count(F.lit(1)).alias("customers"), F.sum(F.coalesce("_spend", F.lit(0))).alias("_total"))

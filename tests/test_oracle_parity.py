@@ -17,7 +17,8 @@ def _cases():
         for attr in dir(module):
             if attr.endswith("_SQL") and attr != "MODEL_CTE":
                 name = attr[:-4].lower()
-                if callable(getattr(module, name, None)):
+                fn = getattr(module, name, None)
+                if callable(fn) and fn.__module__ == module.__name__:
                     yield pytest.param(module, name, id=f"{info.name}.{name}")
 
 
