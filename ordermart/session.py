@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -62,14 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once as Parquet in the shared folder and read it back, cutting its lineage.
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
 
     Used where a result is read several times (counted, sampled, then scanned) so the upstream
-    aggregation runs once, and so a lost executor re-reads the files instead of recomputing. One
-    write job (an RDD checkpoint would compute the plan twice), and the read-back carries file
-    statistics the planner uses for join choices.
+    aggregation runs once, and so a lost executor re-reads the checkpoint instead of recomputing.
+    The rows are cached while the checkpoint is written, so the plan runs once, not twice.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/ordermart/stable/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
