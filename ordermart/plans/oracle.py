@@ -1,5 +1,5 @@
-"""Shared SQL prefix for the reference queries that state, in plain SQL over the raw tables, what
-an analysis returns. Tests run them in DuckDB over the same Parquet files and compare.
+"""Shared SQL prefix for the plain SQL statements, over the raw tables, of what each analysis
+returns. Tests run them in DuckDB over the same Parquet files and compare.
 
 The prefix derives the model: current orders (latest ``loaded_at`` per order_id), distinct lines,
 priced lines, sales lines and dated lines. Quotients use integer arithmetic on cents so they round

@@ -1,5 +1,5 @@
-"""Each analysis with a reference SQL constant (NAME_SQL beside function NAME) must return the same
-multiset of rows as that SQL run in DuckDB over the same raw tables."""
+"""Each analysis with a SQL statement of its result (constant NAME_SQL beside function NAME) must
+return the same multiset of rows as that SQL run in DuckDB over the same raw tables."""
 
 import importlib
 import pkgutil
@@ -27,7 +27,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES)
-def test_matches_reference_sql(spark, data_dir, scale, module, name):
+def test_matches_sql_statement(spark, data_dir, scale, module, name):
     tables = str(data_dir / scale)
     result = getattr(module, name)(load_raw_model(spark, tables)).collect()
     _, expected = duck(tables, getattr(module, name.upper() + "_SQL"))
