@@ -4,6 +4,9 @@
 * sales lines = priced lines inner-joined to the current orders.
 * dated lines = priced lines left-joined to the current orders (an orphan line gets NULL order
   columns, hence a NULL date).
+* customer-product revenue = sales lines summed per (order customer, product) before pricing, for
+  analyses that only need a customer's spend: the product join then sees one row per buyer and
+  product instead of one per line.
 
 Only the columns an analysis selects are read: Catalyst prunes the rest down to the Parquet scans.
 Joins on product_id and order_id are left to the planner: both tables grow with the data, product 1
