@@ -5,7 +5,8 @@ state store and, in update mode, emits only the keys a micro-batch touched. This
 rows to ``<table>/batch-<id>`` with :func:`~ordermart.sources.store.write_once`, so a batch replayed
 after a restart (same id, same rows) finds its committed output and writes nothing. The current
 table is the latest row per key across batches; each batch costs work in proportion to its own size,
-never to the size of the table.
+never to the size of the table. :func:`compact` folds the batches into a snapshot now and then, so
+reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -25,31 +26,58 @@ def batch_writer(table_dir: str):
     return write
 
 
-def _committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
+def _committed(spark: SparkSession, table_dir: str, prefix: str) -> list[tuple[int, str]]:
+    """(batch id, committed attempt path) of every committed ``<prefix>-<id>`` folder, by id."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/batch-*/attempt-*/{SUCCESS}")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{prefix}-*/attempt-*/{SUCCESS}")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    by_batch: dict[str, str] = {}
-    for status in found:
+    by_id: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
         attempt = status.getPath().getParent()
-        batch = attempt.getParent().getName()
-        by_batch.setdefault(batch, attempt.toString())
-        by_batch[batch] = min(by_batch[batch], attempt.toString())
-    return [by_batch[b] for b in sorted(by_batch)]
+        batch_id = int(attempt.getParent().getName()[len(prefix) + 1:])
+        path = attempt.toString()
+        by_id[batch_id] = min(by_id.get(batch_id, path), path)
+    return sorted(by_id.items())
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema) -> DataFrame:
-    """The current table: for each key, its row from the latest committed batch."""
-    paths = _committed_batches(spark, table_dir)
+def _current_rows(spark: SparkSession, table_dir: str, keys: list[str]) -> tuple[DataFrame | None, int]:
+    """Latest row per key (with its batch id) from the newest snapshot and the batches after it."""
+    snapshots = _committed(spark, table_dir, "snapshot")
+    since, paths = -1, []
+    if snapshots:
+        since, snapshot_path = snapshots[-1]
+        paths.append(snapshot_path)
+    paths += [path for batch_id, path in _committed(spark, table_dir, "batch") if batch_id > since]
     if not paths:
-        return spark.createDataFrame([], schema)
+        return None, since
     rows = spark.read.parquet(*paths)
+    newest = rows.agg(F.max(BATCH)).first()[0]
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return latest, newest
+
+
+def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema) -> DataFrame:
+    """The current table: for each key, its row from the latest committed batch."""
+    latest, _ = _current_rows(spark, table_dir, keys)
+    if latest is None:
+        return spark.createDataFrame([], schema)
     return latest.select(*schema.fieldNames())
 
 
+def compact(spark: SparkSession, table_dir: str, keys: list[str], min_batches: int = 20) -> None:
+    """Write the current table as a snapshot once ``min_batches`` batches follow the last one, so
+    readers scan one snapshot plus a few batches instead of the whole history. Write-once like the
+    batches: a compaction interrupted part way is simply redone."""
+    snapshots = _committed(spark, table_dir, "snapshot")
+    since = snapshots[-1][0] if snapshots else -1
+    pending = [b for b, _ in _committed(spark, table_dir, "batch") if b > since]
+    if len(pending) < min_batches:
+        return
+    latest, newest = _current_rows(spark, table_dir, keys)
+    write_once(latest, f"{table_dir}/snapshot-{newest:012d}")
+
+
 def run_to_end(stream_df: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Process everything available now, in as many micro-batches as the source allows, then stop.
 

@@ -70,3 +70,25 @@ def test_stream_resumes_and_matches_batch(spark, staged, name):
     assert_same(result, expected)
     again = job(spark, live, out, max_files_per_trigger=2).collect()
     assert_same(again, expected)
+
+
+def test_changelog_compaction_keeps_latest_rows(spark):
+    from pyspark.sql import types as T
+
+    from ordermart.streaming.changelog import batch_writer, compact, read_latest
+
+    table = tempfile.mkdtemp(prefix="ordermart-changelog-")
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    write = batch_writer(table)
+    batches = [[(1, 10), (2, 20)], [(2, 21)], [(3, 30)], [(1, 11)], [(4, 40), (3, 31)], [(2, 22)]]
+    for batch_id, rows in enumerate(batches[:4]):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    compact(spark, table, ["k"], min_batches=3)
+    assert any(name.startswith("snapshot-") for name in os.listdir(table))
+    for batch_id, rows in enumerate(batches[4:], start=4):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame(batches[5], schema), 5)
+    latest = {r.k: r.v for r in read_latest(spark, table, ["k"], schema).collect()}
+    assert latest == {1: 11, 2: 22, 3: 31, 4: 40}
+    compact(spark, table, ["k"], min_batches=1)
+    assert {r.k: r.v for r in read_latest(spark, table, ["k"], schema).collect()} == latest
