@@ -8,7 +8,7 @@ value and drops no row for NULLs or dangling keys, because each analysis defines
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,10 @@ def distinct_lines(order_details: DataFrame) -> DataFrame:
     return order_details.select(*LINE_COLUMNS).distinct()
 
 
-@dataclass(frozen=True)
+TABLES = ("categories", "shippers", "employees", "suppliers", "products", "customers", "orders", "lines",
+          "order_versions", "delivered_lines")
+
+
 class SalesModel:
     """The eight model tables as DataFrames.
 
@@ -45,45 +48,72 @@ class SalesModel:
     other six are the raw tables as read. ``order_versions`` and ``delivered_lines``, when present,
     are the raw order headers and order lines with every delivery, for analyses of the deliveries
     themselves.
+
+    Tables may be given directly or produced on first use by ``loader(name)``, so an analysis only
+    opens the tables it reads.
     """
 
-    categories: DataFrame
-    shippers: DataFrame
-    employees: DataFrame
-    suppliers: DataFrame
-    products: DataFrame
-    customers: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-    order_versions: DataFrame | None = None
-    delivered_lines: DataFrame | None = None
+    def __init__(self, loader: Callable[[str], DataFrame | None] | None = None, **tables: DataFrame | None):
+        unknown = set(tables) - set(TABLES)
+        if unknown:
+            raise TypeError(f"unknown model tables: {sorted(unknown)}")
+        self._tables = {k: v for k, v in tables.items() if v is not None}
+        self._loader = loader
+
+    def _get(self, name: str) -> DataFrame | None:
+        if name not in self._tables and self._loader is not None:
+            table = self._loader(name)
+            if table is not None:
+                self._tables[name] = table
+        return self._tables.get(name)
+
+    categories = property(lambda self: self._get("categories"))
+    shippers = property(lambda self: self._get("shippers"))
+    employees = property(lambda self: self._get("employees"))
+    suppliers = property(lambda self: self._get("suppliers"))
+    products = property(lambda self: self._get("products"))
+    customers = property(lambda self: self._get("customers"))
+    orders = property(lambda self: self._get("orders"))
+    lines = property(lambda self: self._get("lines"))
+    order_versions = property(lambda self: self._get("order_versions"))
+    delivered_lines = property(lambda self: self._get("delivered_lines"))
 
     @property
     def spark(self) -> SparkSession:
         return self.lines.sparkSession
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if getattr(self, f.name) is not None}
+        return {name: table for name in TABLES if (table := self._get(name)) is not None}
 
     def replace(self, **tables: DataFrame) -> "SalesModel":
-        return SalesModel(**{**self.tables(), **tables})
+        """A model with some tables swapped; the others come from this model."""
+        return SalesModel(loader=self._get, **tables)
 
 
 DIMENSIONS = ("categories", "shippers", "employees", "suppliers", "products", "customers")
 
 
+def _derive(raw: Callable[[str], DataFrame | None]) -> Callable[[str], DataFrame | None]:
+    """Loader of model tables from a loader of raw tables."""
+    def load(name: str) -> DataFrame | None:
+        if name == "orders":
+            return current_orders(raw("order_headers"))
+        if name == "lines":
+            return distinct_lines(raw("order_details"))
+        if name == "order_versions":
+            return raw("order_headers")
+        if name == "delivered_lines":
+            return raw("order_details")
+        return raw(name)
+    return load
+
+
 def model_from_raw(raw: dict[str, DataFrame]) -> SalesModel:
     """Derive the model lazily from the raw tables (nothing runs until an action)."""
-    return SalesModel(
-        **{name: raw[name] for name in DIMENSIONS},
-        orders=current_orders(raw["order_headers"]),
-        lines=distinct_lines(raw["order_details"]),
-        order_versions=raw.get("order_headers"),
-        delivered_lines=raw.get("order_details"),
-    )
+    return SalesModel(loader=_derive(raw.get))
 
 
 def load_raw_model(spark: SparkSession, tables_dir: str) -> SalesModel:
-    """Read the raw tables under ``tables_dir`` with declared schemas and derive the model."""
-    names = DIMENSIONS + ("order_headers", "order_details")
-    return model_from_raw({name: read_table(spark, tables_dir, name) for name in names})
+    """The model of the raw tables under ``tables_dir``, each read with its declared schema when an
+    analysis first uses it."""
+    return SalesModel(loader=_derive(lambda name: read_table(spark, tables_dir, name)))
