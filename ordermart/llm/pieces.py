@@ -13,6 +13,7 @@ ids of a word are therefore the same everywhere and are remembered, for a bounde
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import blake2b
 from pathlib import Path
@@ -82,60 +83,89 @@ class Encoder:
         self.shown[self.library.unk_id()] = " ⁇ ".encode()
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", x) for x in self.ids)
         self.prefixed = self.library.normalize("a") == f"{MARK}a"
+        #: Ids of words that follow one mark, by the word without it, and of all others.
+        self.marked: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.history: dict[str, tuple | None] = {}
         self.beside: dict[tuple[str, str], bool] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours, best score first and leftmost among equals, until nothing merges."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max(((self.scores[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
-                             if a + b in self.scores), default=(0, 1))
-            if at > 0:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+    def merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
+        """How ``piece`` is merged from its characters: scores in order, and the outer parts before each merge.
+
+        The best score goes first and the leftmost among equals. None if other merges win on the way.
+        """
+        if piece not in self.history:
+            parts, scores, lefts, rights = list(piece), [], [piece[0]], [piece[-1]]
+            while len(parts) > 1:
+                score, at = max(((self.scores[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
+                                 if a + b in self.scores), default=(0, 1))
+                if at > 0:
+                    break
+                parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+                scores.append(score)
+                lefts.append(parts[0])
+                rights.append(parts[-1])
+            self.history[piece] = (scores + [-np.inf], lefts, rights) if len(parts) == 1 else None
+        return self.history[piece]
 
     def may_follow(self, last: str, piece: str) -> bool:
-        if self.kind == UNIGRAM or not last:
-            return True
-        pair = last, piece
-        if pair not in self.beside:
-            if len(self.beside) >= REMEMBERED:
-                self.beside.clear()
-            self.beside[pair] = self.merged(last + piece) == [last, piece]
-        return self.beside[pair]
+        """Whether merging ``last + piece`` leaves these two: no merge across them comes before their own."""
+        after = self.merges(piece)
+        if after is None or not last:
+            return after is not None
+        scores, _, rights = self.merges(last)
+        next_scores, lefts, _ = after
+        k = n = 0
+        while True:
+            across = self.scores.get(rights[k] + lefts[n])
+            if across is not None and across > scores[k] and across >= next_scores[n]:
+                return False
+            if k == len(rights) - 1 and n == len(lefts) - 1:
+                return True
+            if scores[k] >= next_scores[n] and k < len(rights) - 1:
+                k += 1
+            else:
+                n += 1
 
     def settled(self, text: str) -> Iterator[str]:
         """The pieces of ``text`` in order, each as soon as nothing that follows can change it."""
         # For each boundary in the window: total score, last piece, where this piece starts.
         ways: dict[int, tuple[float, str, int]] = {0: (0.0, "", 0)}
-        done = 0
+        done, longest, scores, beside, one_way = 0, self.longest, self.scores, self.beside, self.kind == BPE
         for end in range(1, len(text) + 1):
             best = None
-            for start in range(max(done, end - self.longest), end):
+            for start in range(max(done, end - longest), end):
                 piece = text[start:end]
-                score = self.scores.get(piece, self.worst if end - start == 1 else None)
-                if score is None or start not in ways:
+                if piece not in scores and (end - start > 1 or start not in ways):
                     continue
                 total, last, _ = ways[start]
-                if (best is None or total + score > best[0]) and self.may_follow(last, piece):
-                    best = total + score, piece, start
+                if one_way:  # at most one way is open
+                    pair = last, piece
+                    if pair not in beside:
+                        beside[pair] = self.may_follow(last, piece)
+                    if beside[pair]:
+                        best = total, piece, start
+                        break
+                else:
+                    total += scores.get(piece, self.worst)
+                    if best is None or total > best[0]:
+                        best = total, piece, start
             if best:
                 ways[end] = best
-            if end == len(text) or end - done >= 2 * self.longest and end % self.longest == 0:
-                live = {end} if end == len(text) else {x for x in ways if x > end - self.longest}
+            if end == len(text) or end - done >= 2 * longest and end % longest == 0:
+                live = {end} if end == len(text) else {x for x in ways if x > end - longest}
                 while len(live) > 1:
                     latest = max(live)
                     live.remove(latest)
                     live.add(ways[latest][2])
-                meet, found = live.pop(), []
-                while meet > done:
-                    found.append(ways[meet][1])
-                    meet = ways[meet][2]
+                meet, at, found = live.pop(), done, []
+                done = meet
+                while meet > at:
+                    _, piece, meet = ways[meet]
+                    found.append(piece)
                 yield from reversed(found)
-                done += sum(map(len, found))
-                ways = {x: way for x, way in ways.items() if x >= done}
+                if end < len(text):
+                    ways = {x: way for x, way in ways.items() if x >= done}
 
     def _ids(self, text: str) -> bytes:
         found: list[int] = []
@@ -146,21 +176,27 @@ class Encoder:
                 found.extend(self.bytes[x] for x in piece.encode())
             elif found[-1:] != [self.library.unk_id()]:
                 found.append(self.library.unk_id())
-        return np.array(found, np.int32).tobytes()
+        return array("i", found).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers end to end."""
         text = self.library.normalize(text)
         if not self.by_word:
             return self._ids(text)
-        found, known = WORD.findall(text), self.known
+        if text[:1] == MARK and MARK + MARK not in text:  # one mark before each word: no pattern is needed
+            return self._joined(text[1:].split(MARK), MARK, self.marked)
+        return self._joined(WORD.findall(text), "", self.known)
+
+    def _joined(self, found: list[str], lead: str, known: dict[str, bytes]) -> bytes:
         try:
             return b"".join([known[word] for word in found])
         except KeyError:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            fresh = {word: self._ids(word) for word in set(found) if word not in known}
+            fresh = {word: self._ids(lead + word) for word in set(found) if word not in known}
             whole = b"".join([known[word] if word in known else fresh[word] for word in found])
+            if len(known) + len(fresh) > REMEMBERED:
+                known.clear()
+            if len(self.beside) > REMEMBERED:
+                self.beside.clear()
             known.update((word, ids) for word, ids in fresh.items() if len(word) <= 64)
             return whole
 
