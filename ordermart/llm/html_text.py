@@ -247,5 +247,5 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, text])
 
     source = pages if text == html or text not in pages.columns else pages.drop(text)
-    schema = pages.select(*kept).withColumn(text, F.lit("")).schema
+    schema = pages.select(*kept).withColumn(text, F.lit(None).cast("string")).schema
     return source.mapInArrow(extract, schema)
