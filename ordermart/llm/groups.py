@@ -22,10 +22,19 @@ BLOCK = 1000
 
 
 def hub_members(keys: DataFrame) -> DataFrame:
-    """(hub, item), each once, of ``keys`` (longs key, item): only keys that several items share count."""
+    """(hub, item), each once, of ``keys`` (longs key and item, boolean leading, long least).
+
+    Only keys that several items share count, and only items with at least ``least`` of them. Hubs come
+    from ``leading`` keys alone; the others just lend weight.
+    """
     shared = (keys.groupBy("key").agg(F.min("item").alias("hub"), F.max("item").alias("last"))
               .where("hub != last").drop("last"))
-    return written(keys.join(shared, "key").select("hub", "item").distinct(), "members")
+    hubs = F.collect_set(F.when(F.col("leading"), F.col("hub")))
+    members = (keys.join(shared, "key").groupBy("item")
+               .agg(F.count("*").alias("held"), F.max("least").alias("least"), hubs.alias("hubs"))
+               .where("held >= least").select(F.explode("hubs").alias("hub"), "item"))
+    # The hub itself may have been left out; whoever remains still meets under its number.
+    return written(members, "members")
 
 
 def links_within(members: DataFrame, payload: DataFrame, link: Callable[[list], np.ndarray]) -> DataFrame:

@@ -139,7 +139,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = written(texts.mapInArrow(
         file, f"doc_id {id_type}, key long, number long, size long, whole long, item long, keys array<long>"), "lines")
-    members = hub_members(lines.select("item", F.explode("keys").alias("key")))
+    members = hub_members(lines.select("item", F.explode("keys").alias("key"), F.lit(True).alias("leading"), F.lit(1).alias("least")))
     wanted = spark.sparkContext.broadcast(key_filter(members, "item"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

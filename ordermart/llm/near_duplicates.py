@@ -2,9 +2,10 @@
 
 Every document is the set of its distinct 5-word shingles, held in one global order with rare shingles
 first. Two sets that are alike enough must share a shingle in a short prefix of that order, and at least
-``m`` shingles in prefixes longer by ``m - 1``. The first rule, as a Spark shuffle of prefixes, finds the
-groups in which links can lie. Within a group each set then picks its own ``m``: the longer its prefix is
-expected to save checks, the more shared shingles it asks for. What is left is checked on whole sets.
+``m`` shingles in prefixes longer by ``m - 1``. A Spark shuffle of prefixes applies both: sets that share
+too few of their prefix with anyone drop out, and the first shingles name the groups in which links can
+lie. Within a group each set then picks its own ``m``, at which the estimated cost of reading a longer
+prefix and checking what is left is lowest. What is left is checked on whole sets.
 """
 
 from __future__ import annotations
@@ -70,6 +71,11 @@ def needed(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-percent * size // 100)
 
 
+def matches(size: int) -> int:
+    """How many shingles of its prefix a set of this size must share before it is looked at."""
+    return max(1, size // 10)
+
+
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All positions start, start + 1, ... of several ranges, end to end."""
     ends = np.cumsum(counts)
@@ -133,7 +139,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             for found in _sets(batch["text"], common.value):
                 sizes.append(len(found))
                 signatures.append(_signature(found))
-                heads.append(found[:len(found) - needed(len(found), percent) + 1])
+                heads.append(found[:len(found) - needed(len(found), percent) + matches(len(found))])
             places = np.concatenate([[0], np.cumsum([len(x) for x in heads])]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": np.array(sizes, np.int64),
@@ -143,7 +149,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     id_type = texts.schema["doc_id"].dataType.simpleString()
     rows = written(texts.mapInArrow(
         prefixes, f"doc_id {id_type}, n_shingles long, item long, head array<long>"), "prefixes")
-    members = hub_members(rows.where("n_shingles > 0").select(F.explode("head").alias("key"), "item"))
+    # A partner may be smaller, and ask for fewer matches, in proportion to the similarity.
+    least = F.greatest(F.lit(1), F.expr(f"n_shingles * {percent} div 100 div 10"))
+    shortest = F.size("head") - F.greatest(F.lit(1), F.expr("n_shingles div 10"))
+    members = hub_members(rows.where("n_shingles > 0").select(
+        "item", least.alias("least"), shortest.alias("shortest"), F.posexplode("head").alias("place", "key"))
+        .select("key", "item", (F.col("place") <= F.col("shortest")).alias("leading"), "least"))
     wanted = spark.sparkContext.broadcast(key_filter(members, "item"))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
