@@ -13,12 +13,9 @@ from ordermart.plans import (approx, behaviour, customers, employees, geography,
                              products, report, rollups, suppliers, trends)
 from ordermart.sources import load
 from ordermart.sources.model import load_raw_model
-from ordermart.sources.store import output_dir
+from ordermart.sources.store import input_fingerprint, output_dir, write_once
 from ordermart.streaming import orders as streams
 
-# Load days applied per batch by the scheduled maintenance jobs (about a year of deliveries).
-MAINTENANCE_DAYS_PER_BATCH = 366
-
 
 def top_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.top_customers_by_country(load_raw_model(spark, tables_dir))
@@ -201,7 +198,11 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_location_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geography.customer_location_keys(load_raw_model(spark, tables_dir))
+    """Write the keyed customer table under the shared folder and return it."""
+    path = write_once(geography.customer_location_keys(load_raw_model(spark, tables_dir)),
+                      output_dir(spark, "customer_location_keys", tables_dir),
+                      input_fingerprint(spark, tables_dir, ("customers",)))
+    return spark.read.parquet(path)
 
 
 def average_spend_by_city_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,12 +269,12 @@ def stream_revenue_by_order_date(spark: SparkSession, tables_dir: str) -> DataFr
 
 def merge_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.merge_order_corrections(spark, tables_dir, output_dir(spark, "merge_order_corrections", tables_dir),
-                           days_per_batch=MAINTENANCE_DAYS_PER_BATCH)
+                           backfill=True)
 
 
 def incremental_monthly_revenue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.incremental_monthly_revenue_refresh(spark, tables_dir, output_dir(spark, "incremental_monthly_revenue_refresh", tables_dir),
-                           days_per_batch=MAINTENANCE_DAYS_PER_BATCH)
+                           backfill=True)
 
 
 def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

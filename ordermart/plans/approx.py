@@ -45,7 +45,7 @@ def approx_order_value_quantiles(m: SalesModel, accuracy: int = PERCENTILE_ACCUR
 
 def approx_top_products_by_units(m: SalesModel, share: float = 0.01) -> DataFrame:
     """Products whose units sold reach ``share`` of all units, counting positive quantities of the
-    order lines as delivered (repeats included).
+    order lines as delivered (repeats included). Lines without a product count in the total only.
 
     Units per product are partial sums merged map-side (memory per task bounded by the products it
     sees), so the estimates are exact; the threshold is applied against the total as a scalar.
@@ -54,18 +54,21 @@ def approx_top_products_by_units(m: SalesModel, share: float = 0.01) -> DataFram
     positive = lines.where(F.col("quantity") > 0).select("product_id", "quantity")
     per = positive.groupBy("product_id").agg(F.sum("quantity").alias("units_estimate"))
     total = positive.agg(F.sum("quantity")).scalar()
-    return per.where(F.col("units_estimate") >= total * F.lit(share)).select(
+    return per.where(F.col("product_id").isNotNull() & (F.col("units_estimate") >= total * F.lit(share))).select(
         "product_id", F.col("units_estimate").cast("long"))
 
 
 def sampled_revenue_by_category(m: SalesModel, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Revenue per category estimated from a Bernoulli sample of the order lines as delivered.
 
-    Each line is kept independently with probability ``fraction`` (seeded, so the same input gives
-    the same sample); sampled revenue is scaled by 1 / fraction. Only the sample is joined to products.
+    Each line is kept independently with probability ``fraction``, by a seeded hash of its own values and,
+    for repeated lines, of its number among them: the same rows give the same sample however they are
+    split into files or partitions. Sampled revenue is scaled by 1 / fraction. Only the sample is joined to products.
     """
     lines = m.delivered_lines if m.delivered_lines is not None else m.lines
-    sample = lines.select("product_id", "quantity").sample(False, fraction, seed)
+    copies = lines.groupBy(lines.columns).count().withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *lines.columns), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    sample = copies.where(draw < fraction).select("product_id", "quantity")
     priced = sample.join(m.products.select("product_id", "category_id", "price"), "product_id")
     return priced.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("sampled_lines"),

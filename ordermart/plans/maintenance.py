@@ -28,47 +28,54 @@ def _load_day(c: str = "loaded_at") -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / 86400).cast("int"))
 
 
-def _versions(spark: SparkSession, target_dir: str) -> list[tuple[dt.date, str]]:
+def _versions(spark: SparkSession, target_dir: str) -> list[tuple[dt.date, int, str]]:
+    """Committed versions in order: last load day, rows that this day had, folder."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{target_dir.rstrip('/')}/{VERSION}*/attempt-*/{SUCCESS}")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = {}
+    out = set()
     for status in fs.globStatus(pattern) or []:
         version = status.getPath().getParent().getParent()
-        out[dt.date.fromisoformat(version.getName()[len(VERSION):])] = version.toString()
-    return sorted(out.items())
+        day, _, rows = version.getName()[len(VERSION):].rpartition("-rows-")
+        out.add((dt.date.fromisoformat(day), int(rows), version.toString()))
+    return sorted(out)
 
 
-def _pending_batches(headers: DataFrame, after: dt.date | None, days_per_batch: int | None) -> list[tuple[dt.date, dt.date]]:
-    """Ranges of pending load days: distinct days after ``after``, grouped ``days_per_batch`` at a
-    time (all pending days in one batch when None). Only the distinct days reach the driver."""
-    days = headers.select(_load_day().alias("d")).distinct()
-    if after is not None:
-        days = days.where(F.col("d") > F.lit(after))
-    ordered = [r.d for r in days.orderBy("d").collect()]
-    if not ordered:
-        return []
-    size = days_per_batch or len(ordered)
-    return [(ordered[i], ordered[min(i + size, len(ordered)) - 1]) for i in range(0, len(ordered), size)]
+def _pending_batches(headers: DataFrame, versions: list[tuple[dt.date, int, str]], days_per_batch: int,
+                     backfill: bool) -> list[tuple[dt.date, dt.date, str]]:
+    """First day, last day and version name of each batch still to apply.
+
+    A load day is pending if it follows the last version, or if it is that version's last day and has
+    gained rows since. ``backfill`` takes all days together while there is no version. Only days and
+    their row counts reach the driver.
+    """
+    rows = {r.d: r["count"] for r in headers.groupBy(_load_day().alias("d")).count().collect() if r.d is not None}
+    last, known = versions[-1][:2] if versions else (dt.date.min, 0)
+    days = sorted(d for d, n in rows.items() if d > last or d == last and n != known)
+    size = max(1, len(days)) if backfill and not versions else days_per_batch
+    ends = [(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
+    return [(start, end, f"{VERSION}{end.isoformat()}-rows-{rows[end]}") for start, end in ends]
 
 
 def merge_order_corrections(spark: SparkSession, tables_dir: str, target_dir: str,
-                            days_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
+                            days_per_batch: int = 1, max_batches: int | None = None,
+                            backfill: bool = False) -> DataFrame:
     """Upsert each load day's order versions into a current-orders table keyed by order_id.
 
     A version replaces the target row of its order only if its ``loaded_at`` is later, so identical
-    re-deliveries change nothing and applying a batch twice is harmless. ``max_batches`` stops after
-    that many batches (a later call resumes). Returns the newest committed target.
+    re-deliveries change nothing and applying a batch twice is harmless. Each load day is a batch;
+    with ``backfill`` the first run applies all days at once. ``max_batches`` stops after that many
+    batches (a later call resumes). Returns the newest committed target.
     """
     headers = read_table(spark, tables_dir, "order_headers")
     versions = _versions(spark, target_dir)
-    last_day, last_path = versions[-1] if versions else (None, None)
-    for i, (start, end) in enumerate(_pending_batches(headers, last_day, days_per_batch)):
+    last_path = versions[-1][2] if versions else None
+    for i, (start, end, version) in enumerate(_pending_batches(headers, versions, days_per_batch, backfill)):
         if max_batches is not None and i >= max_batches:
             break
         batch = headers.where(_load_day().between(F.lit(start), F.lit(end)))
         merged = current_orders(batch if last_path is None else read_committed(spark, last_path).unionByName(batch))
-        last_path = f"{target_dir}/{VERSION}{end.isoformat()}"
+        last_path = f"{target_dir}/{version}"
         write_once(merged, last_path)
     if last_path is None:
         return current_orders(headers.limit(0))
@@ -84,21 +91,22 @@ def _monthly_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -
 
 
 def incremental_monthly_revenue_refresh(spark: SparkSession, tables_dir: str, target_dir: str,
-                                        days_per_batch: int | None = None,
-                                        max_batches: int | None = None) -> DataFrame:
+                                        days_per_batch: int = 1, max_batches: int | None = None,
+                                        backfill: bool = False) -> DataFrame:
     """Keep revenue and distinct orders per order month current, recomputing only touched months.
 
     A batch of load days touches the months of the order dates delivered in it (new orders and
     corrections). Those months are recomputed from the current orders as of the batch's last day;
     every other month is carried over from the previous version. After the last batch the table
-    equals the full computation.
+    equals the full computation. Each load day is a batch; with ``backfill`` the first run computes
+    the whole table at once.
     """
     headers = read_table(spark, tables_dir, "order_headers")
     lines = distinct_lines(read_table(spark, tables_dir, "order_details"))
     products = read_table(spark, tables_dir, "products")
     versions = _versions(spark, target_dir)
-    last_day, last_path = versions[-1] if versions else (None, None)
-    for i, (start, end) in enumerate(_pending_batches(headers, last_day, days_per_batch)):
+    last_path = versions[-1][2] if versions else None
+    for i, (start, end, version) in enumerate(_pending_batches(headers, versions, days_per_batch, backfill)):
         if max_batches is not None and i >= max_batches:
             break
         delivered = headers.where(_load_day().between(F.lit(start), F.lit(end)))
@@ -115,7 +123,7 @@ def incremental_monthly_revenue_refresh(spark: SparkSession, tables_dir: str, ta
             kept = read_committed(spark, last_path).join(
                 touched.select(F.year("_m").alias("year"), F.month("_m").alias("month")), ["year", "month"], "left_anti")
             fresh = kept.unionByName(fresh)
-        last_path = f"{target_dir}/{VERSION}{end.isoformat()}"
+        last_path = f"{target_dir}/{version}"
         write_once(fresh, last_path)
     if last_path is None:
         return _monthly_revenue(headers.limit(0), lines.limit(0), products.limit(0))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.plans import customers, employees, orders, products, suppliers, trends
 from ordermart.sources.load import load_sales_model, read_model
 from ordermart.sources.model import SalesModel
-from ordermart.sources.store import write_once
+from ordermart.sources.store import input_fingerprint, write_once
+from ordermart.sources.tables import TABLE_NAMES
 
 ANALYSES: dict[str, Callable[[SalesModel], DataFrame]] = {
     "top_customers_by_country": customers.top_customers_by_country,
@@ -53,11 +54,12 @@ def full_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str,
     Returns analysis_name and row_count, the number of rows of each committed output.
     """
     load_sales_model(spark, tables_dir, f"{out_dir}/model")
-    model = read_model(spark, f"{out_dir}/model")
+    source = input_fingerprint(spark, tables_dir, TABLE_NAMES)
+    model = read_model(spark, f"{out_dir}/model", source)
     rows = []
     for name, analysis in ANALYSES.items():
         if only is not None and name not in only:
             continue
-        path = write_once(analysis(model), f"{out_dir}/results/{name}")
+        path = write_once(analysis(model), f"{out_dir}/results/{name}", source)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "analysis_name string, row_count bigint")

@@ -85,7 +85,16 @@ def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Pattern for the files of a table that grows by files: ``<name>.parquet`` as a file or a folder of
+    part files, and any further ``<name>*.parquet`` beside it. Fails if there is none yet."""
+    pattern = f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        raise FileNotFoundError(f"no table files match {pattern}")
+    return pattern
+
+
 def read_table_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read every ``<name>*.parquet`` file in ``tables_dir`` as one table: the layout of tables that
-    arrive as a series of files, as streamed tables do."""
-    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+    """Everything that :func:`table_files` matches, as one table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_files(spark, tables_dir, name))

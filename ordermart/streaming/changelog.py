@@ -11,6 +11,8 @@ reads do not grow with the number of batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from ordermart.sources.store import SUCCESS, write_once
 BATCH = "_batch"
 
 
-def batch_writer(table_dir: str):
-    """foreachBatch function writing each micro-batch's rows once under ``table_dir``."""
+def batch_writer(table_dir: str, news: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch function writing each micro-batch's rows, or what ``news`` keeps of them, once under ``table_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = news(batch) if news else batch
         write_once(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), f"{table_dir}/batch-{batch_id:012d}")
     return write
 
@@ -78,12 +81,13 @@ def compact(spark: SparkSession, table_dir: str, keys: list[str], min_batches: i
     write_once(latest, f"{table_dir}/snapshot-{newest:012d}")
 
 
-def run_to_end(stream_df: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+def run_to_end(stream_df: DataFrame, table_dir: str, checkpoint_dir: str,
+               news: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process everything available now, in as many micro-batches as the source allows, then stop.
 
     Progress lives in ``checkpoint_dir``: a rerun resumes after the last committed batch, so nothing
     is lost or counted twice.
     """
-    query = (stream_df.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
+    query = (stream_df.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir, news))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -53,7 +53,7 @@ def test_heavy_hitters(spark, tables):
     _, exact = duck(tables, "SELECT product_id, sum(quantity) FROM order_details WHERE quantity > 0 GROUP BY product_id")
     total = sum(u for _, u in exact)
     for pid, units in exact:
-        if units >= 0.01 * total:
+        if pid is not None and units >= 0.01 * total:
             assert pid in result and abs(result[pid] - units) <= 0.001 * total
         if units < 0.005 * total:
             assert pid not in result
@@ -67,3 +67,21 @@ def test_sample_is_seeded_and_scaled(spark, tables):
     total_lines = sum(r[1] for r in a)
     delivered = m.delivered_lines.count()
     assert 0.005 * delivered < total_lines < 0.02 * delivered
+
+
+def test_sample_does_not_depend_on_partitioning(spark, data_dir):
+    from types import SimpleNamespace
+
+    from ordermart.plans.approx import approx_top_products_by_units, sampled_revenue_by_category
+    from ordermart.sources.model import load_raw_model
+
+    model = load_raw_model(spark, str(data_dir / "sf0.001"))
+    found = []
+    for parts in (2, 7):
+        lines = model.delivered_lines.repartition(parts)
+        part = SimpleNamespace(delivered_lines=lines, lines=lines, products=model.products)
+        found.append(sorted(map(str, sampled_revenue_by_category(part, 0.2).collect())))
+        unnamed = lines.union(lines.selectExpr("order_detail_id", "order_id", "cast(null as long)", "quantity"))
+        named = approx_top_products_by_units(SimpleNamespace(delivered_lines=unnamed, lines=unnamed))
+        assert named.where("product_id is null").count() == 0
+    assert found[0] == found[1] and found[0]

@@ -3,8 +3,11 @@ restarts after a stop never double an output."""
 
 import glob
 import os
+import shutil
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same, duck
@@ -12,7 +15,8 @@ from ordermart.plans.report import ANALYSES, full_analysis_report
 from ordermart.sources.load import (QUARANTINE_BAD_ORDER_LINES_SQL, VALIDATE_SALES_MODEL_SQL, load_sales_model,
                                     quarantine_bad_order_lines, read_model, validate_sales_model)
 from ordermart.sources.model import load_raw_model
-from ordermart.sources.store import write_once
+from ordermart.sources.store import input_fingerprint, write_once
+from ordermart.sources.tables import TABLE_NAMES
 
 
 @pytest.fixture()
@@ -44,7 +48,7 @@ def test_load_resumes_after_a_stop(spark, data_dir, out_dir):
     tables = str(data_dir / "sf0.001")
     model = load_raw_model(spark, tables)
     # As if an earlier run stopped after writing the orders table and part of the lines table.
-    write_once(model.orders, os.path.join(out_dir, "orders"))
+    write_once(model.orders, os.path.join(out_dir, "orders"), input_fingerprint(spark, tables, TABLE_NAMES))
     os.makedirs(os.path.join(out_dir, "lines", "attempt-stopped"))
     result = {r.table_name: r.rows_written for r in load_sales_model(spark, tables, out_dir).collect()}
     assert len(_attempts(os.path.join(out_dir, "orders"))) == 1
@@ -82,3 +86,28 @@ def test_report_resumes_without_doubling(spark, data_dir, out_dir):
     for name in ("top_customers_by_country", "pareto_products", "customer_rfm_scores", "order_overview"):
         assert full[name] == ANALYSES[name](model).count()
         assert len(_attempts(os.path.join(out_dir, "results", name))) == 1
+
+
+def test_outputs_follow_changed_input(spark, data_dir, out_dir):
+    """Every writing job answers for the tables as they now are, and writes nothing twice for the same ones."""
+    tables = os.path.join(out_dir, "tables")
+    shutil.copytree(data_dir / "sf0.001", tables, copy_function=shutil.copyfile)
+    os.chmod(tables, 0o755)
+    jobs = {
+        "load": lambda d: load_sales_model(spark, tables, d).where("table_name = 'order_details'").first().rows_read,
+        "validate": lambda d: validate_sales_model(spark, tables, d).where("check_name = 'bad_quantity'").first().bad_rows,
+        "quarantine": lambda d: quarantine_bad_order_lines(spark, tables, d).count(),
+        "report": lambda d: full_analysis_report(spark, tables, d, only=["category_units_ordered"]).count(),
+    }
+    before = {name: job(os.path.join(out_dir, name)) for name, job in jobs.items()}
+    # Made up for the test: no order has such quantities.
+    path = os.path.join(tables, "order_details.parquet")
+    lines = pq.read_table(path)
+    lines = lines.set_column(lines.schema.get_field_index("quantity"), "quantity", pa.array([-1] * len(lines), pa.int32()))
+    pq.write_table(lines, path)
+    after = {name: job(os.path.join(out_dir, name)) for name, job in jobs.items()}
+    assert after["validate"] == after["load"] == len(lines) > before["validate"]
+    assert after["quarantine"] == load_raw_model(spark, tables).lines.count() > before["quarantine"]
+    written = sorted(glob.glob(os.path.join(out_dir, "*", "**", "_SUCCESS"), recursive=True))
+    assert {name: job(os.path.join(out_dir, name)) for name, job in jobs.items()} == after
+    assert sorted(glob.glob(os.path.join(out_dir, "*", "**", "_SUCCESS"), recursive=True)) == written

@@ -92,3 +92,21 @@ def test_changelog_compaction_keeps_latest_rows(spark):
     assert latest == {1: 11, 2: 22, 3: 31, 4: 40}
     compact(spark, table, ["k"], min_batches=1)
     assert {r.k: r.v for r in read_latest(spark, table, ["k"], schema).collect()} == latest
+
+
+@pytest.mark.parametrize("name", list(CASES))
+def test_streams_read_tables_stored_as_folders(spark, data_dir, name):
+    tables = tempfile.mkdtemp(prefix="ordermart-folders-")
+    for table in ("order_headers", "order_details", "products"):
+        spark.read.parquet(str(data_dir / "sf0.001" / f"{table}.parquet")).repartition(3).write.parquet(
+            os.path.join(tables, f"{table}.parquet"))
+    out = tempfile.mkdtemp(prefix="ordermart-stream-out-")
+    result = getattr(so, name)(spark, tables, out).collect()
+    assert_same(result, duck(str(data_dir / "sf0.001"), CASES[name])[1])
+    if name == "stream_late_orders":
+        assert spark.read.parquet(os.path.join(out, "table", "batch-*", "attempt-*")).count() == len(result)
+
+
+def test_stream_without_files_fails(spark):
+    with pytest.raises(FileNotFoundError):
+        so.stream_order_upserts(spark, tempfile.mkdtemp(), tempfile.mkdtemp())
