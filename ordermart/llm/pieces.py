@@ -28,7 +28,7 @@ from ordermart.llm.texts import slices
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 UNIGRAM, BPE = 1, 2
 #: What an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
