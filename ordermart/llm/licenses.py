@@ -1,8 +1,8 @@
 """Licence of every file in a source tree: notices by TF-IDF cosine, the rest from the nearest licensed folder.
 
 Everything is DataFrame and SQL expressions. Each line of a text is compared with short notices that
-name a licence. A line can only come near a notice if it holds one of the notice's weightier words, so
-one membership test per line leaves a handful of lines for the joins that compute the cosines.
+name a licence. A line can only come near a notice if it holds one of the notice's weightier words and few
+words that stand in no notice, so two tests per line leave a handful of lines to compute cosines for.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.storage import written
+
 #: Usual notices in headers and licence files, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -61,8 +63,8 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, si
     """
     added = ("license", "license_from", "license_similarity")
     files = files.drop(*added)
-    lines = (files.where("path is not null").select("path", F.explode(F.split("text", "\n")).alias("line"))
-             .select("path", "line", _line_words(F.col("line")).alias("words")))
+    lines = (files.where("path is not null")
+             .select("path", F.explode(F.transform(F.split("text", "\n"), _line_words)).alias("words")))
     terms = [Counter(_words(notice)) for _, notice in notices]
     vocabulary = sorted(set().union(*terms))
     held = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
@@ -73,31 +75,37 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, si
     total = frequency.get("", 0)
     idf = {w: math.log((1 + total) / (1 + frequency.get(w, 0))) + 1 for w in vocabulary}
     unknown = math.log(1 + total) + 1
-    weights, markers = [], set()
-    for number, ((name, _), counts) in enumerate(zip(notices, terms)):
+    shares, markers = [], set()
+    for counts in terms:
         norm = math.sqrt(sum((n * idf[w]) ** 2 for w, n in counts.items()))
+        shares.append({w: n * idf[w] / norm for w, n in counts.items()})
         left = 1.0
-        for word, n in sorted(counts.items(), key=lambda x: -x[1] * idf[x[0]]):
-            weight = n * idf[word] / norm
-            weights.append((number, name, word, weight * idf[word]))
+        for word, share in sorted(shares[-1].items(), key=lambda x: -x[1]):
             if left >= similarity ** 2:  # without this word and those before it, the rest could still be alike enough
                 markers.add(word)
-            left -= weight ** 2
-    spark = files.sparkSession
-    notice_words = spark.createDataFrame(weights, "notice int, license string, word string, weight double")
-    known = spark.createDataFrame(sorted(idf.items()), "word string, idf double")
-    likely = lines.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(markers))))).select("path", "line", "words").distinct()
-    counted_words = (likely.select("path", "line", F.explode("words").alias("word"))
-                     .groupBy("path", "line", "word").agg(F.count("*").alias("n")))
-    norms = (counted_words.join(known, "word", "left").groupBy("path", "line")
-             .agg(F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(unknown)), F.lit(2.0)))).alias("norm")))
-    alike = (counted_words.join(notice_words, "word").groupBy("path", "line", "notice", "license")
-             .agg(F.sum(F.col("n") * F.col("weight")).alias("dot")).join(norms, ["path", "line"])
-             .select("path", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("license_similarity"))
-             .where(F.col("license_similarity") >= similarity))
-    best = F.min(F.struct((-F.col("license_similarity")).alias("least"), "license"))
-    own = alike.groupBy("path").agg(best.alias("best")).select(
-        "path", F.col("best.license").alias("license"), (-F.col("best.least")).alias("license_similarity"))
+            left -= share ** 2
+    # One row per notice word: its weight, and what one occurrence adds to the product with each notice.
+    dots = [f"dot{k}" for k in range(len(notices))]
+    known = files.sparkSession.createDataFrame(
+        [(w, idf[w], *(idf[w] * share.get(w, 0.0) for share in shares)) for w in vocabulary],
+        ", ".join(["word string", "idf double", *(f"{dot} double" for dot in dots)]))
+
+    # Other words weigh the most, so a line with too many of them for its notice words is near no notice.
+    n_held = F.size(F.filter("words", lambda w: w.isin(vocabulary)))
+    likely = (lines.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(markers)))))
+              .where(F.size("words") - n_held <= n_held * n_held * (1 / similarity ** 2 - 1) + 1e-6)
+              .select("path", F.xxhash64("words").alias("line"), "words"))
+    # A line that stands twice in a file has all its counts doubled, which leaves the cosine as it is.
+    products = (likely.select("path", "line", F.explode("words").alias("word"))
+                .groupBy("path", "line", "word").agg(F.count("*").alias("n")).join(F.broadcast(known), "word", "left")
+                .groupBy("path", "line").agg(
+                    F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(unknown)), F.lit(2.0)))).alias("norm"),
+                    *(F.sum(F.col("n") * F.col(dot)).alias(dot) for dot in dots)))
+    alike = products.select("path", F.explode(F.array(*(
+        F.struct((-F.round(F.col(dot) / F.col("norm"), 9)).alias("least"), F.lit(name).alias("license"))
+        for dot, (name, _) in zip(dots, notices)))).alias("found")).where(F.col("found.least") <= -similarity)
+    own = written(alike.groupBy("path").agg(F.min("found").alias("best")).select(
+        "path", F.col("best.license").alias("license"), (-F.col("best.least")).alias("license_similarity")), "notices")
 
     folders = (own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE))
                .groupBy(_parent(F.col("path")).alias("above"))
