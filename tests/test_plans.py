@@ -1,5 +1,5 @@
 """Physical plans of the analyses stay distributed: no cartesian product, no nested-loop join, no
-sort-based aggregation and no row-at-a-time Python, and bucketed orderings never gather all rows
+sort-based aggregation and no row-at-a-time Python, and global orderings never gather all rows
 into a single partition."""
 
 import importlib
@@ -10,7 +10,7 @@ import pytest
 
 import ordermart.plans
 from edge_model import edge_model
-from ordermart.operators.ordering import Bucketing, add_ntile, asc, desc
+from ordermart.operators.ordering import add_ntile, asc, desc
 from ordermart.sources.model import load_raw_model
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate", "BatchEvalPython", "ArrowEvalPython")
@@ -39,16 +39,16 @@ def model(spark, data_dir):
 @pytest.mark.parametrize("analysis", list(_analyses()))
 def test_plan_is_distributed(model, analysis):
     df = analysis(model)
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()  # adaptive execution settles the plan that is read next
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
 
 
-def test_bucketed_ordering_has_no_single_partition_exchange(spark):
+def test_global_ordering_has_no_single_partition_exchange(spark):
     rows = [(i, None if i % 7 == 0 else i % 5) for i in range(200)]
     df = spark.createDataFrame(rows, "id long, v long")
-    out = add_ntile(df, [desc("v"), asc("id")], "t", 200, 5, Bucketing(rows_per_bucket=20))
-    out.write.format("noop").mode("overwrite").save()
+    out = add_ntile(df, [desc("v"), asc("id")], "t", 200, 5, 10)
+    out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
     window_part = plan[plan.find("Window"):]
     assert "SinglePartition" not in window_part.split("BroadcastExchange")[0]
