@@ -2,8 +2,9 @@
 
 Training counts are rounded to powers of two. A count of level ``k`` is stored as ``k`` entries
 (n-gram, 1) ... (n-gram, k) in a Bloom filter, and read back by probing levels until one is missing.
-The filter is sent to every worker by broadcast. It has six bits for each training token up to a fixed
-size; beyond that, counts are stored in units of ``unit`` so that the entries still fit.
+The filter has six bits for each training token and is built in pieces. While all pieces together are
+small enough, every worker gets them by broadcast. A larger filter stays where it is: each slice of text
+asks the pieces for its distinct n-grams, and the answers come back to the slice. Scores are the same.
 
 Probabilities are Witten-Bell smoothed: P(w | v) = (c(vw) + t(v) P(w)) / (c(v) + t(v)), where t(v) counts
 the distinct tokens seen after v and P(w) is the add-one probability of the token by itself.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 from ordermart.llm.storage import written
 from ordermart.llm.texts import BASE, mix, signed, slices, text_bytes, words
 
+#: A filter of more bytes is not broadcast.
 MAX_BYTES = 128 << 20
 BITS_PER_TOKEN = 6
 PROBES = 4
 #: The filter is built in pieces of this many bytes, each by one task.
 PIECE = 1 << 20
+#: Slices of text for each piece whose questions one task answers at once.
+ASKING = 16
 #: Words that each are one in so many of all tokens have exact counts, broadcast as a table of at most this length.
 FREQUENT = 1 << 17
 #: Pairs that begin with one of the even more frequent words are dealt over all tasks.
@@ -35,6 +39,8 @@ SPREAD = 1 << 12
 END, PAIR, SEEN, AFTER = mix(np.arange(1, 5, dtype=np.uint64))
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
+#: The count that a level stands for: the middle of its range on a log scale.
+MIDDLE = np.array([0.0, *(math.sqrt(2.0 ** (level - 1) * (2.0 ** level - 1)) for level in range(1, 65))])
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +69,7 @@ def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
 
 @dataclass
 class Model:
-    """What scoring needs: bounded in size whatever the corpus."""
+    """What scoring needs besides the filter, which only a model with ``words`` holds itself."""
 
     tokens: int
     distinct: int
@@ -72,7 +78,6 @@ class Model:
     counts: np.ndarray
     followers: np.ndarray
     pieces: int = 1
-    unit: int = 1
     words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
 
     def place(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -95,35 +100,39 @@ class Model:
         for k in range(PROBES):
             yield (entry >> np.uint64(13 * k)) & np.uint64(PIECE * 8 - 1)
 
-    def read(self, keys: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """Rounded counts: the middle, on a log scale, of the highest level found; 0 where there is none."""
-        found, live, level = np.zeros(len(keys)), np.arange(len(keys)), 1
+    @classmethod
+    def read(cls, words: np.ndarray, keys: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The highest level found for each key in ``words``, where the pieces lie end to end; 0 where there is none."""
+        found, live, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
         base = (pieces * (PIECE // 8)).astype(np.uint64)
         while len(live):
             held, own, start = np.ones(len(live), bool), keys[live], base[live]
-            for bit in self.bits(own, level):
-                held &= self.words[start + (bit >> np.uint64(6))] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+            for bit in cls.bits(own, level):
+                held &= words[start + (bit >> np.uint64(6))] >> (bit & np.uint64(63)) & np.uint64(1) == 1
             live = live[held]
-            found[live] = self.unit * math.sqrt(2.0 ** (level - 1) * (2.0 ** level - 1))
+            found[live] = level
             level += 1
         return found
 
-    def scores(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 P(token | token before it) for every token."""
+    def asked(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """The filter entries that scoring needs, the piece of each, and what ``scores`` needs to use the answers."""
         before = _before(tokens, offsets)
         own, position = np.unique(np.concatenate([tokens, [END]]), return_inverse=True)
         at, known = self.find(own)
+        rare, short = np.flatnonzero(~known), np.flatnonzero(~known | (self.followers[at] == 0))
+        keys = [(own[rare] & LOW) + SEEN, (own[short] & LOW) + AFTER, _pair(before, tokens) + PAIR]
+        pieces = [self.piece(own[rare]), self.piece(own[short]), self.place(before, tokens)]
+        return np.concatenate(keys), np.concatenate(pieces), (position, at, rare, short)
+
+    def scores(self, offsets: np.ndarray, asker: tuple[np.ndarray, ...], levels: np.ndarray) -> np.ndarray:
+        """log10 P(token | token before it) for every token, from the levels of the entries asked for."""
+        position, at, rare, short = asker
         count, after = self.counts[at].astype(float), self.followers[at].astype(float)
-        rare = np.flatnonzero(~known)
-        pieces = self.piece(own[rare])
-        count[rare] = self.read((own[rare] & LOW) + SEEN, pieces)
-        short = np.flatnonzero(~known | (after == 0))
-        after[short] = self.read((own[short] & LOW) + AFTER, self.piece(own[short]))
+        count[rare], after[short], together = np.split(MIDDLE[levels], [len(rare), len(rare) + len(short)])
         alone = (count + 1) / (self.tokens + self.distinct + 1)
         here = position[:-1]
         earlier = np.concatenate([position[-1:], here[:-1]])
         earlier[offsets[:-1][offsets[:-1] < len(here)]] = position[-1]
-        together = self.read(_pair(before, tokens) + PAIR, self.place(before, tokens))
         seen, follow = np.maximum(count[earlier], together), np.maximum(after[earlier], 1)
         return np.log10((together + follow * alone[here]) / (seen + follow))
 
@@ -144,17 +153,16 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                    "words")
 
 
-def train(texts: DataFrame, counts: DataFrame, max_bytes: int = MAX_BYTES) -> Model:
-    """Learn from the column text of ``texts``, whose word counts are ``counts``."""
+def train(texts: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
+    """Learn from the column text of ``texts``, whose word counts are ``counts``: a model and its filter (piece, bits)."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = counts.where(F.col("count") * FREQUENT >= tokens).toArrow()
     frequent, number = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
     if not len(frequent):
         frequent, number = np.array([END]), np.zeros(1, np.int64)
     order = np.argsort(frequent)
-    size = min(max_bytes, tokens * BITS_PER_TOKEN // 8)
     model = Model(tokens, distinct, frequent[order], number[order], np.zeros(len(order), np.int64),
-                  pieces=max(1, -(-size // PIECE)), unit=max(1, -(-tokens * BITS_PER_TOKEN // (8 * max_bytes))))
+                  pieces=max(1, -(-tokens * BITS_PER_TOKEN // (8 * PIECE))))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,23 +190,118 @@ def train(texts: DataFrame, counts: DataFrame, max_bytes: int = MAX_BYTES) -> Mo
         bits = np.zeros(PIECE * 8, bool)
         entries = [(pairs + PAIR, number), (first[~part] + SEEN, seen[~part]), (first[~part] + AFTER, after[~part])]
         for keys, amounts in entries:
-            levels = np.frexp((amounts // model.unit).astype(float))[1]
+            levels = np.frexp(amounts.astype(float))[1]
             for level in range(1, int(levels.max(initial=0)) + 1):
                 for bit in model.bits(keys[levels >= level], level):
                     bits[bit] = True
         return pa.table({"piece": table["piece"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()],
                          "spread": [np.stack([first[part], after[part].astype(np.uint64)]).tobytes()]})
 
-    found = (texts.mapInArrow(deal, "piece long, pairs binary, counts binary").groupBy("piece")
-             .applyInArrow(build, "piece long, bits binary, spread binary").toArrow())
-    model.words = np.zeros(model.pieces * PIECE // 8, np.uint64)
+    built = written(texts.mapInArrow(deal, "piece long, pairs binary, counts binary").groupBy("piece")
+                    .applyInArrow(build, "piece long, bits binary, spread binary"), "filter")
     low = {int(x & LOW): k for k, x in enumerate(model.frequent) if model.counts[k] * SPREAD >= tokens}
-    for piece, bits, spread in zip(*(found[name] for name in ("piece", "bits", "spread"))):
-        start = piece.as_py() * PIECE // 8
-        model.words[start:start + PIECE // 8] = np.frombuffer(bits.as_py(), np.uint64)
+    for spread in built.select("spread").toArrow()["spread"]:
         for word, after in np.frombuffer(spread.as_py(), np.uint64).reshape(2, -1).T:
             model.followers[low[int(word)]] += int(after)
-    return model
+    return model, built.select("piece", "bits")
+
+
+def _gathered(model: Model, built: DataFrame) -> np.ndarray:
+    """All pieces of the filter end to end."""
+    found = built.toArrow()
+    filter_words = np.zeros(model.pieces * PIECE // 8, np.uint64)
+    for piece, bits in zip(found["piece"], found["bits"]):
+        start = piece.as_py() * PIECE // 8
+        filter_words[start:start + PIECE // 8] = np.frombuffer(bits.as_py(), np.uint64)
+    return filter_words
+
+
+def _rated(model: Model, ids: pa.Array, held_out: pa.Array, tokens: np.ndarray, offsets: np.ndarray,
+           scores: np.ndarray) -> pa.RecordBatch:
+    """One row per text: sums over its tokens, and those of its words whose counts the model does not hold."""
+    at, known = model.find(tokens)
+    known &= model.counts[at] > 0
+    starts = offsets[:-1]
+    exact = np.where(known, np.log10(model.counts[at] + 1.0), 0.0)
+    rare = np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32)
+    return pa.record_batch({
+        "doc_id": ids, "held_out": held_out, "n_tokens": np.diff(offsets),
+        "known": np.add.reduceat(known.astype(np.int64), starts), "logs": np.add.reduceat(exact, starts),
+        "score": np.add.reduceat(scores, starts), "rare": pa.ListArray.from_arrays(rare, signed(tokens[~known]))})
+
+
+def _rated_by_broadcast(texts: DataFrame, model: Model, built: DataFrame, schema: str) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(replace(model, words=_gathered(model, built)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in slices(batches):
+            tokens, offsets = _tokens(batch["text"])
+            keys, pieces, asker = model.asked(tokens, offsets)
+            scores = model.scores(offsets, asker, model.read(model.words, keys, pieces))
+            yield _rated(model, batch["doc_id"], batch["held_out"], tokens, offsets, scores)
+
+    return texts.mapInArrow(score, schema)
+
+
+def _distinct_asked(keys: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry once, by piece, with its piece; and where each of ``keys`` stands among them."""
+    order = np.lexsort((keys, pieces))
+    keys, pieces = keys[order], pieces[order]
+    fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (pieces[1:] != pieces[:-1])])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return keys[fresh], pieces[fresh], place
+
+
+def _rated_by_questions(texts: DataFrame, model: Model, built: DataFrame, schema: str) -> DataFrame:
+    """As by broadcast, for a filter of any size: no task holds more than one piece and a bounded share of questions."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ends = pa.array([0, batch.num_rows], pa.int32())
+            yield pa.record_batch({name: pa.ListArray.from_arrays(ends, batch[name]) for name in ("doc_id", "text", "held_out")})
+
+    parts = written(texts.select("doc_id", "text", "held_out").mapInArrow(
+        cut, f"doc_id array<{id_type}>, text array<string>, held_out array<boolean>")
+        .withColumn("slice", F.monotonically_increasing_id()), "slices")
+    chunks = -(-parts.count() // (ASKING * model.pieces))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, texts in zip(batch["slice"], batch["text"]):
+                keys, pieces, _ = shared.value.asked(*_tokens(texts.values))
+                keys, pieces, _ = _distinct_asked(keys, pieces)
+                used, starts = np.unique(pieces, return_index=True)
+                yield pa.record_batch({"slice": pa.array([number.as_py()] * len(used), pa.int64()), "piece": used,
+                                       "keys": [x.tobytes() for x in np.split(keys, starts[1:])]})
+
+    def answer(bits: pa.Table, asked: pa.Table) -> pa.Table:
+        # A piece without any entry was never built.
+        words = np.frombuffer(bits["bits"][0].as_py(), np.uint64) if bits.num_rows else np.zeros(PIECE // 8, np.uint64)
+        keys = [np.frombuffer(x.as_py(), np.uint64) for x in asked["keys"]]
+        levels = [Model.read(words, x, np.zeros(len(x), np.int64)).tobytes() for x in keys]
+        return pa.table({"slice": asked["slice"], "piece": asked["piece"], "levels": pa.array(levels, pa.binary())})
+
+    asked = (parts.select("slice", "text").mapInArrow(ask, "slice long, piece long, keys binary")
+             .withColumn("chunk", F.pmod(F.xxhash64("slice"), F.lit(max(1, chunks)))))
+    copies = built.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, chunks) - 1).cast("long"))))
+    answers = (copies.groupBy("piece", "chunk").cogroup(asked.groupBy("piece", "chunk"))
+               .applyInArrow(answer, "slice long, piece long, levels binary")
+               .groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("piece", "levels")))["levels"].alias("levels")))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            for ids, texts, held_out, levels in zip(*(batch[name] for name in ("doc_id", "text", "held_out", "levels"))):
+                tokens, offsets = _tokens(texts.values)
+                keys, pieces, asker = model.asked(tokens, offsets)
+                found = np.frombuffer(b"".join(levels.as_py()), np.uint8)[_distinct_asked(keys, pieces)[2]]
+                yield _rated(model, ids.values, held_out.values, tokens, offsets, model.scores(offsets, asker, found))
+
+    return parts.join(answers, "slice").select("doc_id", "text", "held_out", "levels").mapInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, learn: Column, max_bytes: int = MAX_BYTES) -> DataFrame:
@@ -208,33 +311,18 @@ def score_texts(docs: DataFrame, learn: Column, max_bytes: int = MAX_BYTES) -> D
     null or empty text has one token. Returns a row for each row: doc_id, held_out (not learnt from),
     n_tokens, n_known (seen in training), train_tokens, base_score (log10 probability of the tokens one
     by one, add-one smoothed) and score (log10 probability of the text by the pair model). Where nothing
-    can be learnt from, all tokens are unknown. Counts and scores of the base are exact.
+    can be learnt from, all tokens are unknown. Counts and scores of the base are exact. A filter of more than
+    ``max_bytes`` is not broadcast, which changes no score.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"),
                         (~F.coalesce(learn, F.lit(False))).alias("held_out"))
     learnt = texts.where("not held_out").select("text")
     counts = _word_counts(learnt)
-    model = train(learnt, counts, max_bytes)
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in slices(batches):
-            tokens, offsets = _tokens(batch["text"])
-            at, known = model.find(tokens)
-            known &= model.counts[at] > 0
-            starts = offsets[:-1]
-            exact = np.where(known, np.log10(model.counts[at] + 1.0), 0.0)
-            rare = np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32)
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": np.diff(offsets),
-                "known": np.add.reduceat(known.astype(np.int64), starts), "logs": np.add.reduceat(exact, starts),
-                "score": np.add.reduceat(model.scores(tokens, offsets), starts),
-                "rare": pa.ListArray.from_arrays(rare, signed(tokens[~known]))})
-
+    model, built = train(learnt, counts)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    rows = written(texts.mapInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, known long, "
-                                           "logs double, score double, rare array<long>")
+    rate = _rated_by_broadcast if model.pieces * PIECE <= max_bytes else _rated_by_questions
+    rows = written(rate(texts, model, built, f"doc_id {id_type}, held_out boolean, n_tokens long, known long, "
+                                             "logs double, score double, rare array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "scores")
     others = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
               .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))

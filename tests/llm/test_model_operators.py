@@ -59,6 +59,16 @@ def test_language_model_counts_exactly_and_beats_single_words(spark):
     assert {r.n_known for r in score_texts(docs, F.lit(False)).collect()} == {0}
 
 
+def test_language_model_keeps_rare_pairs_whatever_the_filter_may_take(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(rng.randint(0, 80))) for _ in range(400)] + [None]
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "doc_id long, text string").repartition(5)
+    small, large = ({r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 4 != 0, size).collect()} for size in (1 << 10, 1 << 27))
+    assert small.keys() == large.keys() == set(range(401))
+    for k, own in large.items():
+        assert small[k].score == pytest.approx(own.score) and small[k].n_known == own.n_known
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"en": "the of and that with from this which have".split(), "de": "der und nicht mit auch über wird sich eine".split(),
              "fr": "les des est une dans pour qui avec être".split()}
