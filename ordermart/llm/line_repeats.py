@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
@@ -25,8 +25,6 @@ from ordermart.llm.texts import BASE, SliceHashes, mix, signed, slices, text_byt
 EDITS = 2
 #: Shorter lines (in bytes) are never taken for repeats: they are too often alike by chance.
 SHORTEST = 20
-#: A text whose repeated lines make up more than this share is a copy as a whole and is left to document-level work.
-WHOLE_COPY = 0.5
 NEWLINE = 10
 
 
@@ -111,14 +109,14 @@ def _trimmed_within(one: bytes, other: bytes, edits: int) -> bool:
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` without lines that stand, but for ``edits`` edits, in another text or earlier in the same one.
 
-    Of each class of linked lines the first stays: by smallest doc_id, then by place. Copies of that text
-    keep the line too. Lines under ``SHORTEST`` bytes stay, and so does all of a text of which repeats make
-    up more than half. Adds lines_removed (int), replacing a column of this name. A null text stays null, and
-    all other columns and rows stay as they are. Rows with a null doc_id come last in the order.
+    Of each class of linked lines only the first stays: by smallest doc_id, then by place. A text that holds
+    nothing else is left empty. Lines under ``SHORTEST`` bytes stay. Adds lines_removed (int), replacing a
+    column of this name. A null text stays null, and all other columns and rows stay as they are. Rows with a
+    null doc_id come last in the order; of rows with the same doc_id and text, any one may be the first.
     """
     docs = docs.drop("lines_removed")
     texts = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"),
-                                                 F.xxhash64("text").alias("key"))
+                                                 F.xxhash64("doc_id", "text").alias("key"))
     spark = docs.sparkSession
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,16 +127,15 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
             starts, sizes, row, number = starts[long], (ends - starts)[long], row[long], number[long]
             hashes = SliceHashes(data)
             keys = _segment_keys(hashes, starts, sizes, edits)
-            whole = np.diff(offsets)[row]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(row)), batch["key"].take(pa.array(row)), pa.array(number),
-                 pa.array(sizes), pa.array(whole), pa.array(signed(hashes.of(starts, starts + sizes))),
+                 pa.array(signed(hashes.of(starts, starts + sizes))),
                  pa.FixedSizeListArray.from_arrays(signed(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))],
-                ["doc_id", "key", "number", "size", "whole", "item", "keys"])
+                ["doc_id", "key", "number", "item", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = written(texts.mapInArrow(
-        file, f"doc_id {id_type}, key long, number long, size long, whole long, item long, keys array<long>"), "lines")
+        file, f"doc_id {id_type}, key long, number long, item long, keys array<long>"), "lines")
     members = hub_members(lines.select("item", F.explode("keys").alias("key"), F.lit(True).alias("leading"), F.lit(1).alias("least")))
     wanted = spark.sparkContext.broadcast(key_filter(members, "item"))
 
@@ -159,15 +156,18 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "number")
     firsts = rooted.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("other")).where("first != other")
     repeats = (rooted.join(firsts.select("root", "first"), "root")
-               .where("key != first.key or number > first.number").groupBy("key", "number")
-               .agg(F.first("size").alias("size"), F.first("whole").alias("whole")).groupBy("key")
-               .agg(F.sort_array(F.collect_list(F.col("number").cast("int"))).alias("repeats"), F.sum("size").alias("size"),
-                    F.first("whole").alias("whole"))
-               .where(F.col("size") <= WHOLE_COPY * F.col("whole")).select(F.col("key").alias("_text_key"), "repeats"))
-    names = docs.columns
-    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("repeats", k))
-    joined = docs.withColumn("_text_key", F.xxhash64("text")).join(repeats.withColumnRenamed("repeats", "_repeats"), "_text_key", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_repeats", k)), "\n")
-    return joined.select(*(F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text"
-                           else F.col(c) for c in names),
-                         F.coalesce(F.size("_repeats"), F.lit(0)).alias("lines_removed"))
+               .where("key != first.key or number != first.number")
+               .groupBy(F.col("key").alias("_text_key"))
+               .agg(F.sort_array(F.collect_set(F.col("number").cast("int"))).alias("_repeats")))
+    # Rows with the same doc_id and text share a key; from the second on, they hold nothing but repeats.
+    copy = F.row_number().over(Window.partitionBy("_text_key").orderBy("_text_key"))
+    joined = (docs.withColumn("_text_key", F.xxhash64("doc_id", "text")).withColumn("_again", copy > 1)
+              .join(repeats, "_text_key", "left"))
+    split = F.split("text", "\n")
+    short = F.filter(split, lambda line: F.octet_length(line) < SHORTEST)
+    kept = F.filter(split, lambda line, k: ~F.array_contains("_repeats", k))
+    text = (F.when(F.col("_again"), F.array_join(short, "\n")).when(F.col("_repeats").isNull(), F.col("text"))
+            .otherwise(F.array_join(kept, "\n")))
+    removed = F.when(F.col("_again"), F.size(split) - F.size(short)).otherwise(F.size("_repeats"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns),
+                         F.coalesce(removed, F.lit(0)).alias("lines_removed"))

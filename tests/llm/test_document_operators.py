@@ -114,16 +114,23 @@ def test_edit_distances():
             assert within_edits(one.encode(), other.encode(), most) == (edits(one, other) <= most)
 
 
-def test_repeated_lines_go_but_copies_stay_whole(spark):
+def test_repeated_lines_go_from_copies_too(spark):
     line, own = "This line stands in many documents.", "{} has this line of text for itself and no other".format
     texts = [f"{own('Anna')}\n{line}", f"{own('Robert')} at all\n{line}", f"{own('Christopher')}, none\nThis line stand in many documents!",
              f"{own('Anna')}\n{line}", "short\nshort", None, "", line]
     found = {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(documents(spark, texts)).collect()}
-    assert found == {0: (texts[0], 0), 1: (texts[1].split("\n")[0], 1), 2: (texts[2].split("\n")[0], 1), 3: (texts[3], 0),
-                     4: (texts[4], 0), 5: (None, 0), 6: ("", 0), 7: (line, 0)}
+    assert found == {0: (texts[0], 0), 1: (texts[1].split("\n")[0], 1), 2: (texts[2].split("\n")[0], 1), 3: ("", 2),
+                     4: (texts[4], 0), 5: (None, 0), 6: ("", 0), 7: ("", 1)}
     assert without_repeated_lines(documents(spark, texts).where("false")).count() == 0
 
 
+def test_only_the_first_of_repeated_lines_stays_in_one_text_or_in_repeated_rows(spark):
+    line = "The same line again and again."
+    rows = [(1, f"{line}\n{line}\nend\n{line}"), (None, "A line of rows without any id\nx"), (None, "A line of rows without any id\nx")]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.lines_removed) for r in found) == [("A line of rows without any id\nx", 0), (f"{line}\nend", 2), ("x", 1)]
+
+
 def test_leaks_are_found_with_edits_and_near_misses_are_not(spark):
     item = "the quick brown fox jumps over the lazy dog while forty-two owls keep watch in the old barn"
     texts = [f"Before. {item.upper()} After.", "x " + item.replace("quick", "quik").replace("owls", "0wls"), item[:60],
