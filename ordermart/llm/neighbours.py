@@ -7,7 +7,8 @@ kept would by now have met the query in some tree with probability ``RECALL``. Q
 neighbours thus stop after a few candidates, isolated ones look at much of the table.
 
 Vectors are dealt into blocks by a hash of their id, whatever their direction, so copies and clusters
-spread evenly; each block has a forest of its own and every query visits every block.
+spread evenly; each block has a forest of its own and every query visits every block. Queries are dealt
+into chunks in the same way, and a task searches one block for one chunk.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ SIGNS = 32
 RECALL = 0.98
 #: Vectors in a block.
 BLOCK = 10_000
+#: Queries in a chunk, and those whose prefixes are looked up at once.
+CHUNK = 10_000
+AT_ONCE = 256
 
 
 def _planes(size: int) -> np.ndarray:
@@ -48,6 +52,10 @@ class Forest:
 
     def nearest(self, own_ids: np.ndarray, queries: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the ids and cosines of the ``count`` nearest found, not counting its own id."""
+        return [found for k in range(0, len(queries), AT_ONCE)
+                for found in self._nearest(own_ids[k:k + AT_ONCE], queries[k:k + AT_ONCE], count)]
+
+    def _nearest(self, own_ids: np.ndarray, queries: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
         strings = _strings(queries, self.planes)
         shift = np.arange(SIGNS + 1)[:, None, None]  # signs left out of the prefix
         low = strings[None] >> shift << shift
@@ -93,11 +101,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> Dat
     usable = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query"))
               .where(F.col("vec_id").isNotNull() & sound & F.exists("embedding", lambda x: x != 0))
               .withColumn("embedding", F.col("embedding").cast("array<double>")).withColumn("size", F.size("embedding")))
-    blocks = usable.groupBy("size").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = usable.groupBy("size").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+                                        F.greatest(F.ceil(F.count_if("is_query") / CHUNK), F.lit(1)).cast("int").alias("chunks"))
     usable = usable.join(blocks, "size")
-    index = usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    queries = usable.where("is_query").dropDuplicates(["vec_id"]).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    index = (usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
+    queries = (usable.where("is_query").dropDuplicates(["vec_id"])
+               .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), "chunks").cast("int"))
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = table["vec_id"].to_numpy()
@@ -113,8 +124,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> Dat
             "vec_id": np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in found)]),
             "score": np.concatenate([np.zeros(0), *(scores for _, scores in found)])})
 
-    columns = ["size", "block", "vec_id", "embedding"]
-    found = (index.select(columns).groupBy("size", "block").cogroup(queries.select(columns).toDF(*columns).groupBy("size", "block"))
+    keys = ["size", "block", "chunk"]
+    columns = [*keys, "vec_id", "embedding"]
+    found = (index.select(columns).groupBy(*keys).cogroup(queries.select(columns).toDF(*columns).groupBy(*keys))
              .applyInArrow(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from ordermart.llm import neighbours
 from ordermart.llm.html_text import extract_text, visible_text
 from ordermart.llm.language_id import identify_languages
 from ordermart.llm.language_model import score_texts
@@ -83,7 +85,19 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
-def test_neighbours_recall_ties_and_unusable_vectors(spark):
+def test_neighbour_search_takes_no_more_memory_for_more_queries():
+    vectors = np.random.default_rng(1).standard_normal((3000, 8))
+    forest = neighbours.Forest(np.arange(50), vectors[:50])
+    tracemalloc.start()
+    found = forest.nearest(np.arange(3000), vectors, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3000 and peak < 30 << 20
+
+
+@pytest.mark.parametrize("chunk", [10_000, 5])
+def test_neighbours_recall_ties_and_unusable_vectors(spark, monkeypatch, chunk):
+    monkeypatch.setattr(neighbours, "CHUNK", chunk)
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((600, 24)).astype(np.float32)
     vectors[300:] = vectors[0] + 0.1 * rng.standard_normal((300, 24))
