@@ -14,8 +14,14 @@ from ordermart.llm.texts import slices
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never shown.
-UNSEEN = frozenset("head script style template noscript iframe object svg math audio video canvas select "
-                   "datalist textarea".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist "
+                   "annotation annotation-xml".split())
+#: Style sheets of formula renderers hide these classes: a second copy of the formula, for screen readers.
+UNSEEN_CLASSES = frozenset({"katex-mathml", "MJX_Assistive_MathML"})
+#: Elements in which a tag that ends in "/>" has no content.
+FOREIGN = frozenset({"svg", "math"})
+#: Parts of drawings that are shown only where others refer to them, or never.
+UNDRAWN = frozenset("defs symbol metadata desc".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section "
                    "summary table tbody td tfoot th thead tr ul caption".split())
@@ -50,7 +56,8 @@ class Node:
     def __init__(self, tag: str, attributes: dict[str, str | None] | None = None) -> None:
         attributes = attributes or {}
         self.tag, self.children, self.attributes = tag, [], attributes
-        self.hidden = (tag in UNSEEN or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        self.hidden = (tag in UNSEEN or "hidden" in attributes
+                       or not UNSEEN_CLASSES.isdisjoint((attributes.get("class") or "").split())
                        or tag == "dialog" and "open" not in attributes
                        or bool(HIDDEN_STYLE.search(attributes.get("style") or "")))
 
@@ -87,6 +94,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        last = self.open[-1]
+        if last.tag == tag and not last.children and any(x.tag in FOREIGN for x in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, ({"table"} if tag in TABLE_PARTS else BOUNDS) - {tag})
@@ -156,6 +166,16 @@ def _write(node: Node, page: Page) -> None:
         page.add(_aligned(rows), 2)
     elif node.tag == "pre":
         page.add(_plain(node).strip("\n").split("\n"), 2)
+    elif node.tag == "textarea":
+        page.add(_plain(node).strip("\n").split("\n"), 1)
+    elif node.tag == "select":
+        for option in _shown_options(node):
+            page.text(f" {option.attributes.get('label') or _plain(option)} ")
+    elif node.tag == "svg":
+        _drawing(node, page)
+    elif node.tag == "mtd":
+        _inside(node, page)
+        page.text(" ")
     elif node.tag == "blockquote":
         page.add(_indented(_lines(node), "> ", "> "), 2)
     elif node.tag in BLOCKS:
@@ -166,6 +186,34 @@ def _write(node: Node, page: Page) -> None:
         _inside(node, page)
 
 
+def _drawing(node: Node, page: Page) -> None:
+    """Only text elements and embedded HTML show text, each at a place of its own."""
+    for child in node.children:
+        if isinstance(child, str) or child.hidden or child.tag in UNDRAWN:
+            continue
+        if child.tag in ("text", "foreignobject"):
+            page.text(" ")
+            _inside(child, page)
+            page.text(" ")
+        else:
+            _drawing(child, page)
+
+
+def _shown_options(select: Node) -> list[Node]:
+    """All options of a list box; of a closed menu the one selected, else the first that can be."""
+    options, waiting = [], [select]
+    while waiting:
+        node = waiting.pop()
+        if node.tag == "option":
+            options.append(node)
+        waiting.extend(x for x in reversed(node.children) if not isinstance(x, str) and not x.hidden)
+    size = select.attributes.get("size") or ""
+    if "multiple" in select.attributes or size.isdecimal() and int(size) > 1:
+        return options
+    selected = [x for x in options if "selected" in x.attributes][-1:]
+    return selected or [x for x in options if "disabled" not in x.attributes][:1]
+
+
 def _lines(node: Node) -> list[str]:
     page = Page()
     _inside(node, page)
@@ -182,14 +230,17 @@ def _plain(node: Node) -> str:
                    for x in node.children)
 
 
+def _stray(text: str, captions: list[Node]) -> None:
+    if text.strip():
+        captions.append(Node("caption"))
+        captions[-1].children.append(text)
+
+
 def _table(node: Node, captions: list[Node], rows: list[list[str]]) -> None:
     """Collect the visible rows below ``node``; what stands outside of cells counts as a caption."""
     for child in node.children:
         if isinstance(child, str):
-            if child.strip():
-                stray = Node("caption")
-                stray.children.append(child)
-                captions.append(stray)
+            _stray(child, captions)
         elif child.hidden or child.tag in ("colgroup", "col"):
             continue
         elif child.tag in ("tbody", "thead", "tfoot"):
@@ -200,7 +251,10 @@ def _table(node: Node, captions: list[Node], rows: list[list[str]]) -> None:
             elif not rows:
                 rows.append([])
             for cell in child.children if child.tag == "tr" else [child]:
-                if isinstance(cell, str) or cell.hidden:
+                if isinstance(cell, str):
+                    _stray(cell, captions)
+                    continue
+                if cell.hidden:
                     continue
                 span = cell.attributes.get("colspan") or ""
                 rows[-1].append(" ".join(x.strip() for x in _lines(cell) if x))
@@ -234,8 +288,8 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
     """``pages`` with a column ``text``: everything that the HTML in column ``html`` shows, in reading order.
 
     Paragraphs, headings, lists and tables keep an empty line around them, list items their bullet or
-    number, and table cells their columns. Scripts, styles, comments, form options and whatever is marked
-    as hidden are left out. A null page gives null, an empty or textless one an empty string. Other
+    number, and table cells their columns. Scripts, styles, comments, closed menus' other options and
+    whatever is marked as hidden are left out; what is hidden from screen readers only is not. A null page gives null, an empty or textless one an empty string. Other
     columns stay as they are; a column already named like ``text`` is replaced.
     """
     kept = [c for c in pages.columns if c != text]

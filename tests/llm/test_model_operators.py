@@ -128,6 +128,19 @@ def test_page_layout(spark):
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: text, 2: None, 3: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("a <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> b", "a x=2 b"),
+    ('<span class="katex"><span class="katex-mathml"><math><mi>y</mi></math></span><span aria-hidden="true">y</span></span>', "y"),
+    ("<svg><title>no</title><defs/><rect/><g><text>Sales</text><text>2020</text></g></svg>", "Sales 2020"),
+    ("<textarea>one\n two</textarea>", "one\n two"),
+    ("Size <select><option>S<option selected>M<option>L</select> now", "Size M now"),
+    ("<select multiple><option>S<option>M</select>", "S M"),
+    ("<table><tr>stray<td>a<td>b</table>", "stray\n\na  b"),
+])
+def test_everything_a_page_shows_is_text(page, text):
+    assert visible_text(page) == text
+
+
 def test_licenses_from_notices_and_folders(spark):
     mit, gpl = "Released under the MIT License.", "# This work is licensed under the GNU General Public License, version 3."
     rows = [("a/LICENSE", mit), ("a/b/c/one.py", "code\n" * 3), ("a/b/COPYING.txt", f"x\n{gpl}"), ("a/two.py", None), ("a/b/three.py", mit),
