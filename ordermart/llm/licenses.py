@@ -56,7 +56,8 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, si
 
     A file has the licence whose notice is most like one of its lines, with a cosine of ``similarity`` or
     more (equal: first by name). Any other file inherits from the nearest folder above it that holds a
-    licence file (LICENSE, COPYING or NOTICE, with any ending) with a recognised notice. Words weigh by
+    licence file (LICENSE, COPYING or NOTICE, with any ending) with a recognised notice, unless a nearer folder
+    holds a LICENSE or COPYING with a text that is not recognised: then its licence is unknown. Words weigh by
     their inverse document frequency over all lines. Returns all columns but text, with license,
     license_from ("notice" or "folder") and license_similarity; all three null where nothing applies. Rows
     with the same path count as one file; without a path, or with a null text, a row has no notice of its own.
@@ -107,9 +108,14 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, si
     own = written(alike.groupBy("path").agg(F.min("found").alias("best")).select(
         "path", F.col("best.license").alias("license"), (-F.col("best.least")).alias("license_similarity")), "notices")
 
-    folders = (own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE))
+    # A folder whose licence files are all unknown gives null, which stands before what folders further up give.
+    named = files.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE))
+    stops = named.where((F.trim("text") != "") & ~F.regexp_extract("path", r"[^/]*$", 0).rlike("(?i)^notice"))
+    given = stops.select("path").union(own.join(named.select("path"), "path", "left_semi").select("path")).distinct()
+    folders = (given.join(own, "path", "left")
                .groupBy(_parent(F.col("path")).alias("above"))
-               .agg(F.min(F.struct((-F.col("license_similarity")).alias("least"), "license")).alias("given")))
+               .agg(F.min(F.when(F.col("license").isNotNull(), F.struct((-F.col("license_similarity")).alias("least"), "license")))
+                    .alias("given")))
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda k: F.array_join(F.slice(steps, F.lit(1), k), "/"))
     inherited = (files.where("path is not null").select(_parent(F.col("path")).alias("folder")).distinct()

@@ -153,5 +153,12 @@ def test_licenses_from_notices_and_folders(spark):
     assert file_licenses(files.where("false")).count() == 0
 
 
+def test_an_unknown_license_file_ends_inheritance_from_above(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE", "Terms that nobody knows."), ("a/b/one.py", "x"),
+            ("c/NOTICE", "Thanks to all."), ("c/two.py", "x")]
+    found = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"LICENSE": "MIT", "a/LICENSE": None, "a/b/one.py": None, "c/NOTICE": "MIT", "c/two.py": "MIT"}
+
+
 def test_piece_model_folder():
     assert piece_model("/models").startswith("/models/") and os.path.exists(piece_model())
