@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.llm.centroids import cluster_vectors
 from ordermart.llm.decontamination import find_leaks
 from ordermart.llm.html_text import extract_text
 from ordermart.llm.language_id import identify_languages
@@ -17,8 +18,13 @@ from ordermart.llm.near_duplicates import near_duplicates
 from ordermart.llm.neighbours import nearest_vectors
 from ordermart.llm.passages import without_repeated_passages
 from ordermart.llm.pieces import decode_ids, encode_texts
+from ordermart.llm.storage import written
+from ordermart.llm.url_rules import judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Which sites and sections a crawl takes: host, beginning of the path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +88,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learnt from four of five: doc_id, held_out, lang_pred, score."""
     found = identify_languages(table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), fold(5) != 0)
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str, rules: list[tuple[str, str, str]] = URL_RULES) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule: page_id, host, path, rule, verdict."""
+    listed = spark.createDataFrame(rules, "host string, path string, verdict string")
+    return judge_urls(table(spark, tables_dir, "pages"), listed).select("page_id", "host", "path", "rule", "verdict")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, with its squared distance, those summed, and a digest of its centroid."""
+    members, centroids = cluster_vectors(table(spark, tables_dir, "embeddings"))
+    members = written(members, "clusters")
+    # One row for each centroid: both the window and the broadcast are as small as their number.
+    sums = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))).join(centroids, "cluster")
+    return members.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
