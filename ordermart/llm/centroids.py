@@ -31,7 +31,7 @@ class Centroids:
 
     def __init__(self, centres: np.ndarray) -> None:
         self.centres = centres
-        apart = np.array([((centres - one) ** 2).sum(axis=1) for one in centres])
+        apart = np.array([((centres - one) ** 2).sum(axis=1) for one in centres], np.int64).reshape(len(centres), len(centres))
         np.fill_diagonal(apart, -1)  # the owner first, even before copies of itself
         self.near = np.argsort(apart, axis=1, kind="stable")
         self.apart = np.take_along_axis(apart, self.near, axis=1)

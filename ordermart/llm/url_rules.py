@@ -122,8 +122,8 @@ def _hashed(keys: DataFrame, *others: str) -> DataFrame:
     return keys.select(F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"), *others)
 
 
-def _first_listed(listed: Cascade, blocked: Cascade) -> Callable[..., Column]:
-    """A function of two arrays, the hashes of a row's keys: the place of its first listed key from 1.
+def _first_listed(listed: Cascade, blocked: Cascade, part: int, parts: int) -> Callable[..., Column]:
+    """A function of two arrays, the hashes of a row's keys: the place of its first key listed in this part, from 1.
 
     The place is negative if that key is blocked, and 0 if no key is listed.
     """
@@ -132,9 +132,10 @@ def _first_listed(listed: Cascade, blocked: Cascade) -> Callable[..., Column]:
     @F.arrow_udf("int")
     def place(high: pa.Array, low: pa.Array) -> pa.Array:
         ends = np.cumsum(pc.list_value_length(high).to_numpy())
-        high, low = (x.flatten().to_numpy().view(np.uint64) for x in (high, low))
+        high, low = (x.flatten().to_numpy() for x in (high, low))
+        here, (high, low) = high % parts == part, (x.view(np.uint64) for x in (high, low))
         listed, blocked = shared.value
-        hits = np.flatnonzero(listed.listed(high, low))
+        hits = np.flatnonzero(here & listed.listed(high, low))
         rows, first = np.unique(np.searchsorted(ends, hits, side="right"), return_index=True)
         hits = hits[first]
         places = np.zeros(len(ends), np.int32)
@@ -155,7 +156,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     path is an empty one. Repeated pages are judged each by itself.
     """
     rules = (rules.where("host is not null and verdict in ('allow', 'block')")
-             .select(F.translate("host", UPPER, LOWER).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"))
+             .select(F.translate("host", UPPER, LOWER).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+             .where("path = '' or startswith(path, '/')"))  # no URL has another path, and so keys cannot be mistaken
     shapes = (rules.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct().collect())
     judged = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     best = "struct<length: int, host: int, key: string, verdict: string>"
@@ -165,13 +167,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
         for host, path in ((F.substring_index("host", ".", -s.labels), F.substring("path", 1, s.length)) for s in shapes)))), asc=False)
     judged = judged.withColumn("rule", F.lit(None).cast(best))
     own = _hashed(rules.select(F.concat("host", "path").alias("key"), "verdict"), "verdict")
-    met = _hashed(judged.select(F.explode(keys["key"]).alias("key")))
     parts = -(-own.count() // TOGETHER)
     for part in range(parts):
         here = F.pmod("high", F.lit(parts)) == part
+        met = _hashed(judged.select(F.explode(keys["key"]).alias("key")))
         listed = own.where(here)
         place = _first_listed(exact_filter(listed.drop("verdict"), met.where(here)),
-                              exact_filter(listed.where("verdict = 'block'").drop("verdict"), listed.drop("verdict")))(
+                              exact_filter(listed.where("verdict = 'block'").drop("verdict"), listed.drop("verdict")), part, parts)(
             F.transform(keys["key"], lambda key: F.xxhash64(key)), F.transform(keys["key"], lambda key: F.xxhash64(F.lit(1), key)))
         found = F.get(keys, F.abs(place) - 1)
         found = F.when(place != 0, F.struct(found["length"], found["host"], found["key"], F.when(place > 0, "allow").otherwise("block")))
