@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import (approx, behaviour, customers, employees, geography, graph, maintenance, models, orders,
-                             products, report, rollups, suppliers, trends)
+from ordermart.plans import (anomalies, approx, behaviour, customers, employees, geography, graph, history,
+                             maintenance, mart, models, orders, products, report, rollups, suppliers, trends)
 from ordermart.sources import load
 from ordermart.sources.model import load_raw_model
 from ordermart.sources.store import input_fingerprint, output_dir, write_once
@@ -295,3 +295,24 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.product_copurchase_rank(load_raw_model(spark, tables_dir))
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history table under the shared folder and return it."""
+    path = write_once(history.order_version_history(load_raw_model(spark, tables_dir)),
+                      output_dir(spark, "order_version_history", tables_dir),
+                      input_fingerprint(spark, tables_dir, ("order_headers",)))
+    return spark.read.parquet(path)
+
+
+def monthly_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monthly_close_restatement(load_raw_model(spark, tables_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.daily_revenue_anomalies(load_raw_model(spark, tables_dir))
+
+
+def build_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the wide sales table under the shared folder and return its columns without the folders' own."""
+    return mart.build_sales_mart(spark, tables_dir, output_dir(spark, "build_sales_mart", tables_dir)).select(*mart.COLUMNS)

@@ -2,16 +2,22 @@
 percentiles per country, heavy-hitter products and sampled category revenue.
 
 Each is one pass with per-group state of fixed size: HyperLogLog++ sketches for distinct counts,
-quantile summaries for percentiles, and partial sums for heavy hitters, all merged map-side before
-the shuffle.
+quantile summaries for percentiles, and a bounded number of counters for heavy hitters, all merged
+map-side before the shuffle.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.plans.facts import sales_lines
+from ordermart.session import stable
 from ordermart.sources.model import SalesModel
 
 DISTINCT_RSD = 0.01
@@ -43,19 +49,48 @@ def approx_order_value_quantiles(m: SalesModel, accuracy: int = PERCENTILE_ACCUR
                                              for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_top_products_by_units(m: SalesModel, share: float = 0.01) -> DataFrame:
-    """Products whose units sold reach ``share`` of all units, counting positive quantities of the
-    order lines as delivered (repeats included). Lines without a product count in the total only.
+def heavy_hitters(counters: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that adds up (product_id, quantity) with at most ``counters`` products in memory.
 
-    Units per product are partial sums merged map-side (memory per task bounded by the products it
-    sees), so the estimates are exact; the threshold is applied against the total as a scalar.
+    Whenever there are more, the weight of the largest that must go is taken off all of them, and those left
+    without any are forgotten. Each time, this takes as much off ``counters`` others, so no product loses more
+    than 1 / ``counters`` of the units that the task sees. Returns product_id and units, with the exact total
+    of all units under a null id.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, units, total = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        for batch in batches:
+            quantity = batch["quantity"].to_numpy().astype(np.int64)
+            total += int(quantity.sum())
+            named = batch["product_id"].is_valid().to_numpy(zero_copy_only=False)
+            found = np.concatenate([ids, batch["product_id"].drop_null().to_numpy()])
+            ids, places = np.unique(found, return_inverse=True)
+            summed = np.zeros(len(ids), np.int64)
+            np.add.at(summed, places, np.concatenate([units, quantity[named]]))
+            units = summed
+            if len(ids) > counters:
+                units = units - np.partition(units, -counters - 1)[-counters - 1]
+                ids, units = ids[units > 0], units[units > 0]
+        yield pa.record_batch({"product_id": pa.array([*ids.tolist(), None], pa.int64()),
+                               "units": np.append(units, total)})
+
+    return add_up
+
+
+def approx_top_products_by_units(m: SalesModel, share: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """Products whose units sold reach ``share`` of all units, counting positive quantities of the order lines
+    as delivered (repeats included). Lines without a product count in the total only.
+
+    One scan keeps 1 / ``error`` counters per task, however many products there are; their sums are too low by
+    at most ``error`` of all units. Every product that reaches ``share`` is returned, and none below ``share``
+    less ``error``.
     """
     lines = m.delivered_lines if m.delivered_lines is not None else m.lines
-    positive = lines.where(F.col("quantity") > 0).select("product_id", "quantity")
-    per = positive.groupBy("product_id").agg(F.sum("quantity").alias("units_estimate"))
-    total = positive.agg(F.sum("quantity")).scalar()
-    return per.where(F.col("product_id").isNotNull() & (F.col("units_estimate") >= total * F.lit(share))).select(
-        "product_id", F.col("units_estimate").cast("long"))
+    positive = lines.where(F.col("quantity") > 0).select(F.col("product_id").cast("long"), "quantity")
+    sums = stable(positive.mapInArrow(heavy_hitters(math.ceil(1 / error)), "product_id long, units long")
+                  .groupBy("product_id").agg(F.sum("units").alias("units_estimate")))
+    total = sums.where("product_id is null").agg(F.max("units_estimate")).scalar()
+    return sums.where(F.col("product_id").isNotNull() & (F.col("units_estimate") >= total * F.lit(share - error)))
 
 
 def sampled_revenue_by_category(m: SalesModel, fraction: float = 0.01, seed: int = 42) -> DataFrame:

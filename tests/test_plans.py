@@ -10,7 +10,7 @@ import pytest
 
 import ordermart.plans
 from edge_model import edge_model
-from ordermart.operators.ordering import add_ntile, asc, desc
+from ordermart.operators.ordering import add_row_number, asc, desc
 from ordermart.sources.model import load_raw_model
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate", "BatchEvalPython", "ArrowEvalPython")
@@ -47,7 +47,7 @@ def test_plan_is_distributed(model, analysis):
 def test_global_ordering_has_no_single_partition_exchange(spark):
     rows = [(i, None if i % 7 == 0 else i % 5) for i in range(200)]
     df = spark.createDataFrame(rows, "id long, v long")
-    out = add_ntile(df, [desc("v"), asc("id")], "t", 200, 5, 10)
+    out = add_row_number(df, [desc("v"), asc("id")], "t", 10)
     out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
     window_part = plan[plan.find("Window"):]
