@@ -7,28 +7,39 @@ given out. For a unigram model the best way has the highest sum of scores. For a
 only if merging would really leave its last two pieces side by side, which leaves the ids of the merges.
 
 No piece has a word mark after another character, so the ways always meet at the start of a word. The
-ids of a word are therefore the same everywhere and are remembered, for a bounded number of words.
+ids of a word are therefore the same everywhere: new words of a batch are searched side by side, one boundary
+after another, and a bounded number is remembered.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from itertools import chain
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.texts import slices
+from ordermart.llm.texts import BASE, SliceHashes, slices
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-REMEMBERED = 1 << 18
+#: Words that a process remembers from one batch to the next, 20 MB or so, and new words searched at once.
+REMEMBERED, AT_ONCE = 1 << 16, 1 << 14
+#: Bytes of text whose new words are looked for together.
+BATCH_BYTES = 1 << 20
+#: Two to this power pairs of pieces are remembered, in 9 MB.
+SLOTS = 20
+NO_PIECE, UNREACHED = -1, -2
+#: No piece has these characters: the first keeps words apart, the second stands for any character without a piece.
+APART, LONE = "\uffff", "\ufffe"
 UNIGRAM, BPE = 1, 2
 #: What an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -59,6 +70,10 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 class Encoder:
     """Encodes and decodes with one model, given as the bytes of its file."""
 
@@ -69,13 +84,21 @@ class Encoder:
         if self.kind not in (UNIGRAM, BPE):
             raise ValueError("only unigram and BPE models have pieces to search")
         size = range(self.library.get_piece_size())
-        names = [self.library.id_to_piece(k) for k in size]
+        self.names = names = [self.library.id_to_piece(k) for k in size]
         self.bytes = {int(names[k][1:-1], 16): k for k in size if self.library.is_byte(k)}
         plain = [k for k in size if not (self.library.is_byte(k) or self.library.is_control(k)
                                          or self.library.is_unknown(k) or self.library.is_unused(k))]
         self.ids = {names[k]: k for k in plain}
         self.scores = {names[k]: self.library.get_score(k) for k in plain}
+        self.score_of = [self.library.get_score(k) for k in size]
         self.longest = max(map(len, self.ids), default=1)
+        #: One more piece stands for any character that has none; it never merges.
+        self.lone = len(names)
+        names.append(LONE)
+        self.finder = ahocorasick.Automaton()
+        for name, k in self.ids.items():
+            self.finder.add_word(name, k << 16 | len(name))
+        self.finder.make_automaton()
         self.worst = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.shown = [b"" if self.library.is_control(k) else names[k].replace(MARK, " ").encode() for k in size]
         for byte, k in self.bytes.items():
@@ -84,10 +107,16 @@ class Encoder:
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", x) for x in self.ids)
         self.prefixed = self.library.normalize("a") == f"{MARK}a"
         #: Ids of words that follow one mark, by the word without it, and of all others.
-        self.marked: dict[str, bytes] = {}
-        self.known: dict[str, bytes] = {}
+        self.remembered: dict[str, dict[str, bytes]] = {MARK: {}, "": {}}
         self.history: dict[str, tuple | None] = {}
-        self.beside: dict[tuple[str, str], bool] = {}
+        #: Pieces by the hash of their characters, and which beginnings of hashes there are.
+        ends = np.cumsum(np.fromiter(map(len, self.ids), np.int64, len(self.ids)))
+        hashes = SliceHashes(_characters("".join(self.ids))).of(np.concatenate([[0], ends])[:-1], ends)
+        order = np.argsort(hashes)
+        self.hashes, self.hashed = hashes[order], np.array(list(self.ids.values()), np.int64)[order]
+        self.maybe = np.zeros(1 << SLOTS, bool)
+        self.maybe[hashes >> np.uint64(64 - SLOTS)] = True
+        self.pairs, self.answers = np.full(1 << SLOTS, -2 * len(names)), np.zeros(1 << SLOTS, bool)
 
     def merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """How ``piece`` is merged from its characters: scores in order, and the outer parts before each merge.
@@ -127,78 +156,174 @@ class Encoder:
             else:
                 n += 1
 
-    def settled(self, text: str) -> Iterator[str]:
-        """The pieces of ``text`` in order, each as soon as nothing that follows can change it."""
-        # For each boundary in the window: total score, last piece, where this piece starts.
-        ways: dict[int, tuple[float, str, int]] = {0: (0.0, "", 0)}
-        done, longest, scores, beside, one_way = 0, self.longest, self.scores, self.beside, self.kind == BPE
-        for end in range(1, len(text) + 1):
-            best = None
-            for start in range(max(done, end - longest), end):
-                piece = text[start:end]
-                if piece not in scores and (end - start > 1 or start not in ways):
-                    continue
-                total, last, _ = ways[start]
-                if one_way:  # at most one way is open
-                    pair = last, piece
-                    if pair not in beside:
-                        beside[pair] = self.may_follow(last, piece)
-                    if beside[pair]:
-                        best = total, piece, start
-                        break
-                else:
-                    total += scores.get(piece, self.worst)
-                    if best is None or total > best[0]:
-                        best = total, piece, start
-            if best:
-                ways[end] = best
-            if end == len(text) or end - done >= 2 * longest and end % longest == 0:
-                live = {end} if end == len(text) else {x for x in ways if x > end - longest}
-                while len(live) > 1:
-                    latest = max(live)
-                    live.remove(latest)
-                    live.add(ways[latest][2])
-                meet, at, found = live.pop(), done, []
-                done = meet
-                while meet > at:
-                    _, piece, meet = ways[meet]
-                    found.append(piece)
-                yield from reversed(found)
-                if end < len(text):
-                    ways = {x: way for x, way in ways.items() if x >= done}
-
-    def _ids(self, text: str) -> bytes:
+    def settled(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The pieces of ``text`` in order, each as soon as nothing that follows can change it: id, start, end.
+
+        A character without a piece has the id ``NO_PIECE``.
+        """
+        # For each boundary in the window: its last piece, where this starts, and for unigram models the score.
+        last, back, total = {0: NO_PIECE}, {0: 0}, {0: 0.0}
+        done, check, one_way = 0, 2 * self.longest, self.kind == BPE
+
+        def fill(upto: int) -> None:
+            """Give every boundary up to this one a way: where no piece leads, its last character stands alone."""
+            at = upto
+            while at not in last:
+                at -= 1
+            for end in range(at + 1, upto + 1):
+                last[end], back[end], total[end] = NO_PIECE, end - 1, total.get(end - 1, 0.0) + self.worst
+
+        def settle(live: set[int]) -> Iterator[tuple[int, int, int]]:
+            """Pieces up to the boundary in which the ways back from all ``live`` ones meet."""
+            nonlocal done
+            while len(live) > 1:
+                latest = max(live)
+                live.remove(latest)
+                live.add(back[latest])
+            at, found = live.pop(), []
+            start, done = done, at
+            while at > start:
+                found.append((last[at], back[at], at))
+                at = back[at]
+            return reversed(found)
+
+        for stop, value in self.finder.iter(text):  # by end, longer pieces first
+            end, piece, size = stop + 1, value >> 16, value & 0xFFFF
+            if end > check:
+                fill(stop)
+                yield from settle(set(range(end - self.longest, end)))
+                for ways in (last, back, total):
+                    for at in [x for x in ways if x < done]:
+                        del ways[at]
+                check = end + self.longest
+            start = end - size
+            if start < done or one_way and end in last:
+                continue
+            if start not in last:
+                fill(start)
+            if one_way:  # at most one way is open
+                if self.may_follow(self.names[last[start]] if last[start] >= 0 else "", self.names[piece]):
+                    last[end], back[end] = piece, start
+            else:
+                score = total[start] + self.score_of[piece]
+                if end not in total or score > total[end]:
+                    last[end], back[end], total[end] = piece, start, score
+        if text:
+            fill(len(text))
+            yield from settle({len(text)})
+
+    def _ids(self, text: str, pieces: Iterable[tuple[int, int, int]] | None = None) -> bytes:
         found: list[int] = []
-        for piece in self.settled(text):
-            if piece in self.ids:
-                found.append(self.ids[piece])
+        for piece, start, end in self.settled(text) if pieces is None else pieces:
+            if 0 <= piece < self.lone:
+                found.append(piece)
             elif self.bytes:
-                found.extend(self.bytes[x] for x in piece.encode())
+                found.extend(self.bytes[x] for x in text[start:end].encode())
             elif found[-1:] != [self.library.unk_id()]:
                 found.append(self.library.unk_id())
         return array("i", found).tobytes()
 
+    def _open_ways(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """``may_follow`` for many pairs; answers are kept in a table of fixed size, where new ones replace old ones."""
+        pairs = before * len(self.names) + pieces
+        slots = pairs.view(np.uint64) * np.uint64(BASE) >> np.uint64(64 - SLOTS)
+        found = self.answers[slots]
+        new = np.flatnonzero(self.pairs[slots] != pairs)
+        if len(new):
+            fresh, first, where = np.unique(pairs[new], return_index=True, return_inverse=True)
+            answers = np.array([self.may_follow(self.names[last] if last >= 0 else "", self.names[piece])
+                                for last, piece in zip(before[new[first]].tolist(), pieces[new[first]].tolist())])
+            found[new] = answers[where]
+            self.pairs[slots[new[first]]], self.answers[slots[new[first]]] = fresh, answers
+        return found
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, all searched side by side: first all their boundaries after one character, and so on.
+
+        The window of ``settled`` holds a usual word whole, so nothing has to be settled on the way. Long words go
+        there, as do all words of a unigram model.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes + 1) - 1
+        starts, text = ends - sizes, APART.join(words)
+        last, back = np.full(len(text) + 1, UNREACHED), np.zeros(len(text) + 1, np.int64)
+        last[starts] = NO_PIECE
+        if self.kind == BPE:
+            stop, piece, size = self._matches(text)
+            step = (stop - np.repeat(starts, sizes + 1)[stop]) * (self.longest + 1) - size
+            order = np.argsort(step, kind="stable")  # by boundary, longer pieces first
+            for rows in np.split(order, np.flatnonzero(np.diff(step[order])) + 1):
+                rows = rows[(last[stop[rows]] == UNREACHED) & (last[stop[rows] - size[rows]] != UNREACHED)]
+                rows = rows[self._open_ways(last[stop[rows] - size[rows]], piece[rows])]
+                last[stop[rows]], back[stop[rows]] = piece[rows], stop[rows] - size[rows]
+        done = (last[ends] != UNREACHED) & (sizes <= 4 * self.longest)
+        chosen, at = np.zeros(len(text) + 1, bool), ends[done & (sizes > 0)]
+        while len(at):
+            chosen[at] = True
+            at = back[at]
+            at = at[last[at] != NO_PIECE]
+        pieces, stops, places = last[chosen], np.flatnonzero(chosen), np.concatenate([[0], np.cumsum(chosen)])
+        low, high = places[starts], places[ends + 1]
+        lone = np.concatenate([[0], np.cumsum(pieces == self.lone)])
+        plain = done & (lone[low] == lone[high])
+        ids, found = pieces.astype(np.int32), []
+        for word, start, k, n, easy, known in zip(words, starts, low.tolist(), high.tolist(), plain.tolist(), done.tolist()):
+            if easy:
+                found.append(ids[k:n].tobytes())
+            elif known:
+                found.append(self._ids(word, zip(pieces[k:n].tolist(), (back[stops[k:n]] - start).tolist(), (stops[k:n] - start).tolist())))
+            else:
+                found.append(self._ids(word))
+        return found
+
+    def _matches(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where in ``text`` pieces end, which ones and how long they are."""
+        characters = _characters(text)
+        hashes, found = SliceHashes(characters), []
+        for size in range(1, min(self.longest, len(text)) + 1):
+            starts = np.arange(len(text) - size + 1)
+            own = hashes.of(starts, starts + size)
+            near = np.flatnonzero(self.maybe[own >> np.uint64(64 - SLOTS)])
+            at = np.minimum(np.searchsorted(self.hashes, own[near]), len(self.hashes) - 1)
+            hit = self.hashes[at] == own[near]
+            found.append((near[hit] + size, self.hashed[at[hit]], np.full(int(hit.sum()), size)))
+            if size == 1:
+                alone = characters != ord(APART)
+                alone[near[hit]] = False
+                alone = np.flatnonzero(alone)
+                found.append((alone + 1, np.full(len(alone), self.lone), np.ones(len(alone), np.int64)))
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers end to end."""
-        text = self.library.normalize(text)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes | None]:
+        """The ids of each text; words that are new are searched once for all texts."""
         if not self.by_word:
-            return self._ids(text)
+            return [None if text is None else self._ids(self.library.normalize(text)) for text in texts]
+        found = [None if text is None else self._words(self.library.normalize(text)) for text in texts]
+        for lead, known in self.remembered.items():
+            new = list(set().union(*(words for own, words in filter(None, found) if own == lead)).difference(known))
+            for start in range(0, len(new), AT_ONCE):
+                part = new[start:start + AT_ONCE]
+                known.update(zip(part, self._together([lead + word for word in part])))
+        ids = [None if own is None else b"".join(map(self.remembered[own[0]].__getitem__, own[1])) for own in found]
+        if sum(map(len, self.remembered.values())) > REMEMBERED:
+            self.forget()
+        return ids
+
+    def forget(self) -> None:
+        """Let go of all remembered words."""
+        for known in self.remembered.values():
+            known.clear()
+
+    @staticmethod
+    def _words(text: str) -> tuple[str, list[str]]:
+        """What each word of ``text`` begins with besides itself, and the words."""
         if text[:1] == MARK and MARK + MARK not in text:  # one mark before each word: no pattern is needed
-            return self._joined(text[1:].split(MARK), MARK, self.marked)
-        return self._joined(WORD.findall(text), "", self.known)
-
-    def _joined(self, found: list[str], lead: str, known: dict[str, bytes]) -> bytes:
-        try:
-            return b"".join([known[word] for word in found])
-        except KeyError:
-            fresh = {word: self._ids(lead + word) for word in set(found) if word not in known}
-            whole = b"".join([known[word] if word in known else fresh[word] for word in found])
-            if len(known) + len(fresh) > REMEMBERED:
-                known.clear()
-            if len(self.beside) > REMEMBERED:
-                self.beside.clear()
-            known.update((word, ids) for word, ids in fresh.items() if len(word) <= 64)
-            return whole
+            return MARK, text[1:].split(MARK)
+        return "", WORD.findall(text)
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join([self.shown[k] for k in ids]).decode(errors="replace")
@@ -231,7 +356,7 @@ def decode_ids(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "
 
 
 def _encoded(model: Encoder, column: pa.Array) -> pa.Array:
-    found = [None if x is None else model.encode(x) for x in column.to_pylist()]
+    found = model.encode_all(column.to_pylist())
     offsets = np.concatenate([[0], np.cumsum([len(x or b"") // 4 for x in found])]).astype(np.int32)
     values = np.frombuffer(b"".join(x for x in found if x), np.int32)
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array([x is None for x in found], pa.bool_()))
@@ -247,9 +372,10 @@ def _mapped(docs: DataFrame, model_file: str, source: str, target: str, kind: st
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model.value)
-        for batch in slices(batches, source) if pa.types.is_string(batches_type) else batches:
+        for batch in slices(batches, source, BATCH_BYTES) if pa.types.is_string(batches_type) else batches:
             yield pa.RecordBatch.from_arrays(
                 [work(own, batch[source]) if c == target else batch[c] for c in names], names=names)
+        own.forget()  # the process goes on to other work
 
     schema = docs.withColumn(target, F.lit(None).cast(kind)).select(*names).schema
     batches_type = pa.string() if docs.schema[source].dataType.simpleString() == "string" else pa.null()

@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a batch of longer texts is cut between rows.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Powers for so many bytes stay in memory; longer texts have theirs computed anew.
+KEPT_POWERS = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: One random 64-bit value for each byte, the same in every process.
@@ -39,6 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the process goes on to other work
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +52,6 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def of(base: int) -> np.ndarray:
         factors = np.full(size, base, np.uint64)
@@ -59,14 +61,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(BASE), of(INVERSE)
 
 
+_kept_powers = lru_cache(maxsize=2)(_powers)
+
+
 class SliceHashes:
-    """Hashes of any slices of one byte array; equal slices have equal hashes wherever they stand."""
+    """Hashes of any slices of one array of bytes or larger numbers; equal slices have equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray) -> None:
         size = 1 << max(16, int(len(data)).bit_length())
-        self.powers, self.inverse = _powers(size)
+        self.powers, self.inverse = (_kept_powers if size <= KEPT_POWERS else _powers)(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        coded = np.take(CODES, data, mode="clip")
+        coded = np.take(CODES, data, mode="clip") if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
         coded *= self.powers[:len(data)]
         np.cumsum(coded, out=self.sums[1:])
 

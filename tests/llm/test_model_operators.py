@@ -162,3 +162,26 @@ def test_an_unknown_license_file_ends_inheritance_from_above(spark):
 
 def test_piece_model_folder():
     assert piece_model("/models").startswith("/models/") and os.path.exists(piece_model())
+
+
+def test_broken_pages_and_odd_numbers_never_fail():
+    """Made-up fragments of tags in any order."""
+    rng = random.Random(1)
+    bits = ["<", "</", ">", "<!", "<![", "<!--", "-->", "<?", "&", "&#x", "&#999999999999;", " rowspan=0", " colspan=-3", "<table>",
+            "<tr>", "<td rowspan=3>", "</td>", "</table>", "<ul>", "<li>", "<select>", "<option>", "<svg>", "<text>", "</svg>",
+            "CDATA[", "]]>", "<style>", "{", "}", ".a{display:none}", "</style>", "<script>", "<textarea>", "<title>", '="', "'", "\0", "é", "\n"]
+    for _ in range(3000):
+        assert isinstance(visible_text("".join(rng.choices(bits, k=rng.randint(1, 25)))), str)
+    assert visible_text("<p>a<![foo b") == "a" and visible_text("<p>a<![foo b>c") == "ac"
+    assert visible_text('<ol start="²"><li>x</ol>') == "1. x" and visible_text("<ol start=-1><li>x<li>y</ol>") == "-1. x\n0. y"
+    assert visible_text(f"<table><tr><td colspan={'9' * 5000}>a<td>b</table>") == "a  b"
+    assert visible_text("x" + "<p" * 100_000) == "x"
+
+
+def test_spans_fields_and_styles_show_as_in_a_browser():
+    assert visible_text("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>") == "a  b\n   c\nd  e"
+    assert visible_text("<input value=hi><input type=hidden value=no><input type=submit value=Go>") == "hi Go"
+    assert visible_text('<div style="visibility:hidden">x<b style="visibility: visible">y</b></div>') == "y"
+    assert visible_text("<style>.a, p.b {display:none} @media print {.c{display:none}}</style>"
+                        "<p class=a>1<p class=b>2<p class=c>3<div class=b>4</div>") == "3\n\n4"
+    assert visible_text("<svg><text><![CDATA[in]]></text></svg>") == "in"
