@@ -1,6 +1,6 @@
 """From raw documents to token ids: a table of documents goes through five stages, each written before the next.
 
-Languages nobody can tell are dropped, repeated lines cut, near-duplicates reduced to one document,
+Documents in no known language are dropped, repeated lines cut, near-duplicates reduced to one document,
 documents that hold benchmark items dropped, and what is left is encoded.
 """
 
@@ -30,8 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that stand elsewhere; n_chars follows the text."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without lines that stand elsewhere; those that held nothing else go. n_chars follows the text."""
+    kept = without_repeated_lines(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
