@@ -3,13 +3,13 @@
 Features are hashed runs of one to three letters, with everything between words read as one boundary.
 Their document frequencies come from all documents that may be learnt from. The regression itself is
 fitted on a bounded sample of them by follow-the-regularised-leader with an elastic net, so that most
-weights are exactly zero, and its confidence is calibrated on a part of the sample kept aside.
+weights are exactly zero. A part of the sample kept aside decides on the penalty and calibrates confidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,12 @@ SAMPLE = 1000
 #: Share of the sample kept for calibration: one in so many.
 CALIBRATE = 5
 EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 1e-3, 1e-4
+TEMPERATURES = 0.01, 10
+ALPHA, BETA, L2 = 5.0, 1.0, 1e-4
+#: Penalties on the size of weights, the one that leaves fewest weights first.
+PENALTIES = 1.0, 0.3, 0.1
+#: Parts of a language that are ranked apart before its sample is drawn, however common it is.
+PARTS = 64
 
 _LETTERS: list[np.ndarray] = []
 
@@ -108,8 +113,11 @@ def fit(labelled: DataFrame) -> Classifier:
     frequencies, number = _document_frequencies(known.select("text"))
     # Which rows are sampled depends on their content only, not on how the table is split.
     keyed = known.select("lang", F.xxhash64("text").alias("key")).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = keyed.withColumn("rank", rank).where(F.col("rank") <= SAMPLE).drop("rank")
+    chosen = keyed.withColumn("part", F.pmod("key", F.lit(PARTS)))
+    for groups in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy("key"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= SAMPLE).drop("rank")
+    chosen = chosen.drop("part")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -131,13 +139,17 @@ def fit(labelled: DataFrame) -> Classifier:
             dense[np.frombuffer(at, np.uint16)] = np.frombuffer(counts, np.uint32)
             rows.append((*model.vector(dense), languages.index(lang)))
     if rows:
-        _follow_the_leader(model, [row for k, row in enumerate(rows) if k % CALIBRATE or len(rows) < CALIBRATE])
-        _calibrate(model, rows[::CALIBRATE])
+        learnt, aside = [row for k, row in enumerate(rows) if k % CALIBRATE or len(rows) < CALIBRATE], rows[::CALIBRATE]
+        models = [_follow_the_leader(model, learnt, penalty) for penalty in PENALTIES]
+        model = min(models, key=lambda one: sum(one.logits(at, values).argmax() != true for at, values, true in aside))
+        _calibrate(model, aside)
     return model
 
 
-def _follow_the_leader(model: Classifier, rows: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
-    """FTRL-proximal steps over ``rows``: each weight follows from its summed gradients ``z`` and squares ``n``."""
+def _follow_the_leader(model: Classifier, rows: list[tuple[np.ndarray, np.ndarray, int]], penalty: float) -> Classifier:
+    """``model`` after FTRL-proximal steps over ``rows``: each weight follows from its summed gradients ``z`` and
+    squares ``n``."""
+    model = replace(model, bias=np.zeros_like(model.bias))
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
     bias_n = np.zeros_like(model.bias)
     order = np.random.default_rng(7)
@@ -145,8 +157,8 @@ def _follow_the_leader(model: Classifier, rows: list[tuple[np.ndarray, np.ndarra
         for k in order.permutation(len(rows)):
             at, values, language = rows[k]
             own_z, own_n = z[at], n[at]
-            weights = np.where(np.abs(own_z) <= L1, 0.0,
-                               (np.sign(own_z) * L1 - own_z) / ((BETA + np.sqrt(own_n)) / ALPHA + L2))
+            weights = np.where(np.abs(own_z) <= penalty, 0.0,
+                               (np.sign(own_z) * penalty - own_z) / ((BETA + np.sqrt(own_n)) / ALPHA + L2))
             error = _softmax(values @ weights + model.bias)
             error[language] -= 1
             gradient = values[:, None] * error
@@ -155,19 +167,22 @@ def _follow_the_leader(model: Classifier, rows: list[tuple[np.ndarray, np.ndarra
             n[at] = squares
             bias_n += error ** 2
             model.bias -= 0.1 * error / (1 + np.sqrt(bias_n))
-    model.weights = np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
+    return replace(model, weights=np.where(np.abs(z) <= penalty, 0.0, (np.sign(z) * penalty - z) / ((BETA + np.sqrt(n)) / ALPHA + L2)))
 
 
 def _calibrate(model: Classifier, rows: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
-    """Pick the temperature under which the rows kept aside are most probable."""
+    """Pick the temperature under which the rows kept aside are most probable.
+
+    They count as if one further row had been mistaken; else a model without mistakes would be sure of anything.
+    """
     logits = np.array([model.logits(at, values) for at, values, _ in rows])
     true = np.array([language for _, _, language in rows])
 
     def loss(temperature: float) -> float:
-        chance = _softmax(logits / temperature)[np.arange(len(true)), true]
-        return -float(np.log(np.maximum(chance, 1e-12)).mean())
+        chances = np.log(np.maximum(_softmax(logits / temperature), 1e-300))
+        return -float(chances[np.arange(len(true)), true].sum() + chances.mean(axis=0).mean())
 
-    model.temperature = float(min(np.geomspace(0.05, 5, 60), key=loss))
+    model.temperature = float(min(np.geomspace(*TEMPERATURES, 100), key=loss))
 
 
 def identify_languages(docs: DataFrame, learn: Column) -> DataFrame:

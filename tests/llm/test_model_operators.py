@@ -7,11 +7,12 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ordermart.llm import neighbours
+from ordermart.llm import language_id, neighbours
 from ordermart.llm.html_text import extract_text, visible_text
 from ordermart.llm.language_id import identify_languages
 from ordermart.llm.language_model import score_texts
@@ -185,3 +186,15 @@ def test_spans_fields_and_styles_show_as_in_a_browser():
     assert visible_text("<style>.a, p.b {display:none} @media print {.c{display:none}}</style>"
                         "<p class=a>1<p class=b>2<p class=c>3<div class=b>4</div>") == "3\n\n4"
     assert visible_text("<svg><text><![CDATA[in]]></text></svg>") == "in"
+
+
+def test_language_weights_are_sparse_and_confidence_is_calibrated(spark):
+    """Made-up words from alphabets that overlap."""
+    rng = random.Random(8)
+    letters = {"xa": "abcdefgh", "xb": "efghijkl", "xc": "ijklmnab"}
+    docs = [(" ".join("".join(rng.choices(own, k=4)) for _ in range(rng.randint(1, 12))), lang) for lang, own in letters.items() for _ in range(150)]
+    model = language_id.fit(spark.createDataFrame([*docs, (None, "xa"), ("abc", None)], "text string, lang string"))
+    used = np.unique(np.concatenate([np.flatnonzero(c) for c in language_id.grams(pa.array([text for text, _ in docs]))]))
+    assert 0 < (model.weights[used] != 0).mean() < 0.25
+    low, high = language_id.TEMPERATURES
+    assert 1.2 * low < model.temperature < high / 1.2
