@@ -19,11 +19,11 @@ from ordermart.llm.components import connected_components
 from ordermart.llm.groups import hub_members, links_within
 from ordermart.llm.keyfilter import key_filter, may_hold
 from ordermart.llm.storage import written
-from ordermart.llm.texts import BASE, SliceHashes, mix, signed, slices, text_bytes
+from ordermart.llm.texts import BASE, IN_WORD, SliceHashes, mix, signed, slices, text_bytes
 
 #: Edits are inserted, deleted or replaced bytes of UTF-8.
 EDITS = 2
-#: Shorter lines (in bytes) are never taken for repeats: they are too often alike by chance.
+#: Shorter lines (in bytes) are repeats only if they are equal: with a few edits, they are too often alike by chance.
 SHORTEST = 20
 NEWLINE = 10
 
@@ -78,9 +78,9 @@ def within_edits(one: bytes, other: bytes, edits: int) -> bool:
     return bool(reached[-1] >> edits + len(other) - len(one) & 1)
 
 
-def link_lines(values: list[bytes], edits: int = EDITS) -> np.ndarray:
-    """For each line of a group, the position of the line that stands for its connected class."""
-    roots, sizes = np.arange(len(values)), np.array([len(x) for x in values])
+def link_lines(values: list[bytes], known: np.ndarray, edits: int = EDITS) -> np.ndarray:
+    """For each line of a group, the position of the line that stands for its connected class, given those ``known``."""
+    roots, sizes = known.copy(), np.array([len(x) for x in values])
     for k, value in enumerate(values):
         for other in np.flatnonzero((np.abs(sizes[:k] - sizes[k]) <= edits) & (roots[:k] != roots[k])):
             if roots[other] != roots[k] and _trimmed_within(value, values[other], edits):
@@ -110,7 +110,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` without lines that stand, but for ``edits`` edits, in another text or earlier in the same one.
 
     Of each class of linked lines only the first stays: by smallest doc_id, then by place. A text that holds
-    nothing else is left empty. Lines under ``SHORTEST`` bytes stay. Adds lines_removed (int), replacing a
+    nothing else is left empty. Lines under ``SHORTEST`` bytes go only if they are equal, blank lines never. Adds lines_removed (int), replacing a
     column of this name. A null text stays null, and all other columns and rows stay as they are. Rows with a
     null doc_id come last in the order; of rows with the same doc_id and text, any one may be the first.
     """
@@ -123,14 +123,16 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             starts, ends, row, number = _lines(data, offsets)
-            long = np.flatnonzero(ends - starts >= SHORTEST)
-            starts, sizes, row, number = starts[long], (ends - starts)[long], row[long], number[long]
-            hashes = SliceHashes(data)
-            keys = _segment_keys(hashes, starts, sizes, edits)
+            filled = np.concatenate([[0], np.cumsum(np.frombuffer(data.tobytes().translate(IN_WORD), bool))])
+            held = np.flatnonzero(filled[ends] > filled[starts])
+            starts, sizes, row, number = starts[held], (ends - starts)[held], row[held], number[held]
+            hashes, long = SliceHashes(data), sizes >= SHORTEST
+            keys = _segment_keys(hashes, starts[long], sizes[long], edits)
+            places = np.concatenate([[0], np.cumsum(long * keys.shape[1])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(row)), batch["key"].take(pa.array(row)), pa.array(number),
                  pa.array(signed(hashes.of(starts, starts + sizes))),
-                 pa.FixedSizeListArray.from_arrays(signed(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))],
+                 pa.ListArray.from_arrays(places, signed(keys.ravel()))],
                 ["doc_id", "key", "number", "item", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -151,7 +153,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                 [data[a:b].tobytes() for a, b in zip(starts[held], ends[held])], pa.binary())})
 
     payload = texts.select("text").mapInArrow(contents, "item long, value binary").dropDuplicates(["item"])
-    classes = connected_components(links_within(members, payload, lambda values: link_lines(values, edits)))
+    classes = connected_components(links_within(members, payload, lambda values, known: link_lines(values, known, edits)))
     rooted = lines.drop("keys").join(classes, lines["item"] == classes["node"], "left").withColumn("root", F.coalesce("root", "item"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "number")
     firsts = rooted.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("other")).where("first != other")
@@ -164,10 +166,10 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     joined = (docs.withColumn("_text_key", F.xxhash64("doc_id", "text")).withColumn("_again", copy > 1)
               .join(repeats, "_text_key", "left"))
     split = F.split("text", "\n")
-    short = F.filter(split, lambda line: F.octet_length(line) < SHORTEST)
+    blank = F.filter(split, lambda line: ~line.rlike(r"[^\x20\x09-\x0D]"))
     kept = F.filter(split, lambda line, k: ~F.array_contains("_repeats", k))
-    text = (F.when(F.col("_again"), F.array_join(short, "\n")).when(F.col("_repeats").isNull(), F.col("text"))
+    text = (F.when(F.col("_again"), F.array_join(blank, "\n")).when(F.col("_repeats").isNull(), F.col("text"))
             .otherwise(F.array_join(kept, "\n")))
-    removed = F.when(F.col("_again"), F.size(split) - F.size(short)).otherwise(F.size("_repeats"))
+    removed = F.when(F.col("_again"), F.size(split) - F.size(blank)).otherwise(F.size("_repeats"))
     return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns),
                          F.coalesce(removed, F.lit(0)).alias("lines_removed"))

@@ -82,14 +82,14 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
 
 
-def link_sets(values: list[bytes], percent: int = PERCENT) -> np.ndarray:
-    """For each set of a group, the position of the set that stands for its connected class."""
+def link_sets(values: list[bytes], known: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """For each set of a group, the position of the set that stands for its connected class, given those ``known``."""
     sets = [np.frombuffer(x, np.uint64) for x in values]
     sizes = np.array([len(x) for x in sets])
     starts = np.cumsum(sizes) - sizes
     tokens, ids = np.unique(np.concatenate(sets), return_inverse=True)
     here = np.bincount(ids, minlength=len(tokens))
-    roots, owner = np.arange(len(sets)), np.repeat(np.arange(len(sets)), sizes)
+    roots, owner = known.copy(), np.repeat(np.arange(len(sets)), sizes)
     # Reading m more shingles costs their postings; at most postings / m sets can then share m of them.
     matches, prefix = np.ones(len(sets), np.int64), np.zeros(len(sets), np.int64)
     for k, (start, size) in enumerate(zip(starts, sizes)):
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                                    "value": pa.array(list(found.values()), pa.binary())})
 
     payload = texts.select("text").mapInArrow(whole_sets, "item long, value binary").dropDuplicates(["item"])
-    links = links_within(members, payload, lambda values: link_sets(values, percent))
+    links = links_within(members, payload, lambda values, known: link_sets(values, known, percent))
     classes = connected_components(links)
     rooted = (rows.drop("head").join(classes, rows["item"] == classes["node"], "left")
               .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "item")).alias("root")))

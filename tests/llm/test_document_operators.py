@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm import passages
+from ordermart.llm import groups, passages
 from ordermart.llm.components import connected_components
 from ordermart.llm.decontamination import distance_within, find_leaks, without_leaks
 from ordermart.llm.line_repeats import within_edits, without_repeated_lines
@@ -52,7 +52,10 @@ def shingle_set(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
+@pytest.mark.parametrize("block", [1000, 6])
+def test_near_duplicates_match_brute_force(spark, texts, monkeypatch, block):
+    """Blocks of six make every family of copies a large one."""
+    monkeypatch.setattr(groups, "BLOCK", block)
     sets = [shingle_set(text) for text in texts]
     group = list(range(len(sets)))
     for k, one in enumerate(sets):
@@ -120,15 +123,43 @@ def test_repeated_lines_go_from_copies_too(spark):
              f"{own('Anna')}\n{line}", "short\nshort", None, "", line]
     found = {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(documents(spark, texts)).collect()}
     assert found == {0: (texts[0], 0), 1: (texts[1].split("\n")[0], 1), 2: (texts[2].split("\n")[0], 1), 3: ("", 2),
-                     4: (texts[4], 0), 5: (None, 0), 6: ("", 0), 7: ("", 1)}
+                     4: ("short", 1), 5: (None, 0), 6: ("", 0), 7: ("", 1)}
     assert without_repeated_lines(documents(spark, texts).where("false")).count() == 0
 
 
+def test_repeated_lines_match_brute_force(spark, monkeypatch):
+    """Made-up lines with up to four edits between them, shorter ones among them, in families larger than a block."""
+    monkeypatch.setattr(groups, "BLOCK", 6)
+    rng = random.Random(6)
+    bases = ["".join(rng.choices("abcd ", k=size)) for size in (19, 21, 24, 30, 60, 61)]
+
+    def line():
+        own = list(rng.choice(bases))
+        for _ in range(rng.choice([0, 0, 1, 2, 2])):
+            own[rng.randrange(len(own))] = rng.choice(["", "x", "yz", "a"])
+        return "".join(own)
+
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 4))) for _ in range(90)]
+    lines = [(k, n, own) for k, text in enumerate(texts) for n, own in enumerate(text.split("\n"))]
+    group = list(range(len(lines)))
+    for a, (_, _, one) in enumerate(lines):
+        for b, (_, _, other) in enumerate(lines[:a]):
+            if group[a] != group[b] and (one == other or min(len(one), len(other)) >= 20 and edits(one, other) <= 2):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    kept = {k: [] for k in range(len(texts))}
+    for place, (k, _, own) in enumerate(lines):
+        if group[place] == place or not own.strip():
+            kept[k].append(own)
+    found = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {k: "\n".join(own) for k, own in kept.items()} and sum(map(len, kept.values())) < len(lines) / 2
+
+
 def test_only_the_first_of_repeated_lines_stays_in_one_text_or_in_repeated_rows(spark):
     line = "The same line again and again."
     rows = [(1, f"{line}\n{line}\nend\n{line}"), (None, "A line of rows without any id\nx"), (None, "A line of rows without any id\nx")]
     found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.text, r.lines_removed) for r in found) == [("A line of rows without any id\nx", 0), (f"{line}\nend", 2), ("x", 1)]
+    assert sorted((r.text, r.lines_removed) for r in found) == [("", 2), ("A line of rows without any id\nx", 0), (f"{line}\nend", 2)]
 
 
 def test_leaks_are_found_with_edits_and_near_misses_are_not(spark):
