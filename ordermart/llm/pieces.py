@@ -35,6 +35,8 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 REMEMBERED, AT_ONCE = 1 << 16, 1 << 14
 #: Bytes of text whose new words are looked for together.
 BATCH_BYTES = 1 << 20
+#: Ids decoded together: each is a Python object for that time.
+BATCH_IDS = 1 << 17
 #: Two to this power pairs of pieces are remembered, in 9 MB.
 SLOTS = 20
 NO_PIECE, UNREACHED = -1, -2
@@ -347,12 +349,12 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     The model file is read where the job is started and sent along. A null text gives null, an empty one
     an empty array. Other columns stay; a column already named like ``ids`` is replaced.
     """
-    return _mapped(docs, model_file, text, ids, "array<int>", _encoded)
+    return _mapped(docs, model_file, text, ids, "array<int>", _encoded, BATCH_BYTES)
 
 
 def decode_ids(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``docs`` with a column ``text``: the text that the ids in column ``ids`` stand for; null for null."""
-    return _mapped(docs, model_file, ids, text, "string", _decoded)
+    return _mapped(docs, model_file, ids, text, "string", _decoded, BATCH_IDS)
 
 
 def _encoded(model: Encoder, column: pa.Array) -> pa.Array:
@@ -366,17 +368,16 @@ def _decoded(model: Encoder, column: pa.Array) -> pa.Array:
     return pa.array([None if x is None else model.decode(x) for x in column.to_pylist()], pa.string())
 
 
-def _mapped(docs: DataFrame, model_file: str, source: str, target: str, kind: str, work) -> DataFrame:
+def _mapped(docs: DataFrame, model_file: str, source: str, target: str, kind: str, work, limit: int) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
     names = [c for c in docs.columns if c != target] + [target]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model.value)
-        for batch in slices(batches, source, BATCH_BYTES) if pa.types.is_string(batches_type) else batches:
+        for batch in slices(batches, source, limit):
             yield pa.RecordBatch.from_arrays(
                 [work(own, batch[source]) if c == target else batch[c] for c in names], names=names)
         own.forget()  # the process goes on to other work
 
     schema = docs.withColumn(target, F.lit(None).cast(kind)).select(*names).schema
-    batches_type = pa.string() if docs.schema[source].dataType.simpleString() == "string" else pa.null()
     return docs.mapInArrow(convert, schema)

@@ -30,11 +30,12 @@ IN_WORD = bytes(b not in (0x20, *range(0x09, 0x0E)) for b in range(256))
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
            ) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches of about ``limit`` bytes of ``column`` (one row at least)."""
+    """The same rows in order, in batches of about ``limit`` bytes, or list entries, of ``column`` (one row at least)."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
