@@ -88,10 +88,12 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(np.frombuffer(text, np.uint8), 60).tolist() == sorted(range(len(text)), key=lambda k: text[k:])
 
 
-@pytest.mark.parametrize("together", [20_000, 2])
-def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, together):
+@pytest.mark.parametrize("together,length", [(20_000, 40), (2, 40), (20_000, 400)])
+def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, together, length):
     monkeypatch.setattr(passages, "TOGETHER", together)
-    length, data = 40, [(text or "").encode() for text in texts]
+    if length == 400:  # two texts in one are long enough to share such passages
+        texts = [f"{one} {other}" for one, other in zip(texts[10:], texts[11:])] + texts[:11] + [f"<{texts[10]} {texts[11]} {texts[12]}>"]
+    data = [(text or "").encode() for text in texts]
     counts = {}
     for text in data:
         for k in range(len(text) - length + 1):
