@@ -1,10 +1,12 @@
 """A smoothed n-gram language model whose counts live in one log-frequency Bloom filter.
 
-Training counts are rounded to powers of two. A count of level ``k`` is stored as ``k`` entries
-(n-gram, 1) ... (n-gram, k) in a Bloom filter, and read back by probing levels until one is missing.
-The filter has six bits for each training token and is built in pieces. While all pieces together are
-small enough, every worker gets them by broadcast. A larger filter stays where it is: each slice of text
-asks the pieces for its distinct n-grams, and the answers come back to the slice. Scores are the same.
+Training counts are rounded on a log scale with four steps for each doubling. A count of level ``k`` is
+stored as ``k`` entries (n-gram, 1) ... (n-gram, k) in a Bloom filter, and read back by probing levels until
+one is missing. The filter consists of pieces, each as large as its own entries need, so false hits are as
+rare in a large corpus as in a small one. N-grams are dealt to pieces by their own hash: no piece grows
+with a frequent word. While all pieces together are small enough, every worker gets them by broadcast. A
+larger filter stays where it is: each slice of text asks the pieces for its distinct n-grams, and the
+answers come back to the slice. Scores are the same.
 
 Probabilities are Witten-Bell smoothed: P(w | v) = (c(vw) + t(v) P(w)) / (c(v) + t(v)), where t(v) counts
 the distinct tokens seen after v and P(w) is the add-one probability of the token by itself.
@@ -18,6 +20,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +29,21 @@ from ordermart.llm.texts import BASE, mix, signed, slices, text_bytes, words
 
 #: A filter of more bytes is not broadcast.
 MAX_BYTES = 128 << 20
-BITS_PER_TOKEN = 6
-PROBES = 4
-#: The filter is built in pieces of this many bytes, each by one task.
+#: An entry sets so many bits within one 64-bit word of its piece, which has so many bits for each entry.
+PROBES = 5
+BITS_PER_ENTRY = 20
+#: Each piece of the filter is built by one task from about so many n-grams, at most.
 PIECE = 1 << 20
 #: Slices of text for each piece whose questions one task answers at once.
 ASKING = 16
 #: Words that each are one in so many of all tokens have exact counts, broadcast as a table of at most this length.
 FREQUENT = 1 << 17
-#: Pairs that begin with one of the even more frequent words are dealt over all tasks.
-SPREAD = 1 << 12
 END, PAIR, SEEN, AFTER = mix(np.arange(1, 5, dtype=np.uint64))
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
-#: The count that a level stands for: the middle of its range on a log scale.
-MIDDLE = np.array([0.0, *(math.sqrt(2.0 ** (level - 1) * (2.0 ** level - 1)) for level in range(1, 65))])
+#: Counts from STEPS[k] up to the next step have level k, and are read back as the middle of that range on a log scale.
+STEPS = np.concatenate([np.arange(4.0), *((4 + np.arange(4)) * 2.0 ** k for k in range(58))])
+MIDDLE = np.sqrt(STEPS[:-1] * (STEPS[1:] - 1))
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,73 +70,88 @@ def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[starts], sums
 
 
+def _places(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """For an entry of each key: its word among the ``size`` words of a piece, and the bits it sets there."""
+    entry = mix(keys + np.uint64(level * BASE % (1 << 64)))
+    mask = np.zeros(len(keys), np.uint64)
+    for k in range(PROBES):
+        mask |= np.uint64(1) << (entry >> np.uint64(6 * k) & np.uint64(63))
+    return (entry >> HALF) * np.asarray(size, np.uint64) >> HALF, mask
+
+
+def _filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A piece of the filter that holds ``counts``, all above 0, of distinct ``keys``."""
+    levels = np.searchsorted(STEPS, counts, side="right") - 1
+    bits = np.zeros(-(-int(levels.sum()) * BITS_PER_ENTRY // 64), np.uint64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        np.bitwise_or.at(bits, *_places(keys[levels >= level], level, len(bits)))
+    return bits.tobytes()
+
+
+def _levels(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The highest level found for each key, whose piece has ``sizes`` words of ``bits`` from ``starts`` on."""
+    found, live, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
+    while len(live):
+        place, mask = _places(keys[live], level, sizes[live])
+        live = live[bits[starts[live] + place] & mask == mask]
+        found[live] = level
+        level += 1
+    return found
+
+
 @dataclass
 class Model:
-    """What scoring needs besides the filter, which only a model with ``words`` holds itself."""
+    """What scoring needs besides the filter, which only a model with ``bits`` holds itself."""
 
     tokens: int
     distinct: int
-    #: Hashes of frequent words, ascending, with exact counts; for the most frequent, distinct followers too.
+    #: Hashes of frequent words, ascending, with exact counts of the word and of distinct tokens after it.
     frequent: np.ndarray
     counts: np.ndarray
     followers: np.ndarray
-    pieces: int = 1
-    words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    #: The filter has pieces for pairs, then pieces for single words.
+    pair_pieces: int = 1
+    word_pieces: int = 1
+    #: All pieces end to end, where each begins, and its number of words.
+    bits: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    starts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+
+    @property
+    def pieces(self) -> int:
+        return self.pair_pieces + self.word_pieces
 
-    def place(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The piece that holds a pair: the first word's, unless pairs of that word are dealt out."""
-        at, known = self.find(first)
-        spread = known & (self.counts[at] * SPREAD >= self.tokens)
-        return self.piece(np.where(spread, mix(first ^ second * np.uint64(BASE)), first))
+    def pair_piece(self, pairs: np.ndarray) -> np.ndarray:
+        return ((mix(pairs) & LOW) * np.uint64(self.pair_pieces) >> HALF).astype(np.int64)
 
-    def piece(self, key: np.ndarray) -> np.ndarray:
-        return ((key >> HALF) * np.uint64(self.pieces) >> HALF).astype(np.int64)
+    def word_piece(self, keys: np.ndarray) -> np.ndarray:
+        return self.pair_pieces + ((keys & LOW) * np.uint64(self.word_pieces) >> HALF).astype(np.int64)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
         return at, self.frequent[at] == hashes
 
-    @staticmethod
-    def bits(keys: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
-        """Positions of an entry within its piece."""
-        entry = mix(keys + np.asarray(level, np.uint64) * np.uint64(BASE))
-        for k in range(PROBES):
-            yield (entry >> np.uint64(13 * k)) & np.uint64(PIECE * 8 - 1)
-
-    @classmethod
-    def read(cls, words: np.ndarray, keys: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """The highest level found for each key in ``words``, where the pieces lie end to end; 0 where there is none."""
-        found, live, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
-        base = (pieces * (PIECE // 8)).astype(np.uint64)
-        while len(live):
-            held, own, start = np.ones(len(live), bool), keys[live], base[live]
-            for bit in cls.bits(own, level):
-                held &= words[start + (bit >> np.uint64(6))] >> (bit & np.uint64(63)) & np.uint64(1) == 1
-            live = live[held]
-            found[live] = level
-            level += 1
-        return found
-
     def asked(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
         """The filter entries that scoring needs, the piece of each, and what ``scores`` needs to use the answers."""
-        before = _before(tokens, offsets)
         own, position = np.unique(np.concatenate([tokens, [END]]), return_inverse=True)
         at, known = self.find(own)
-        rare, short = np.flatnonzero(~known), np.flatnonzero(~known | (self.followers[at] == 0))
-        keys = [(own[rare] & LOW) + SEEN, (own[short] & LOW) + AFTER, _pair(before, tokens) + PAIR]
-        pieces = [self.piece(own[rare]), self.piece(own[short]), self.place(before, tokens)]
-        return np.concatenate(keys), np.concatenate(pieces), (position, at, rare, short)
+        rare = np.flatnonzero(~known)
+        single = np.concatenate([own[rare] ^ SEEN, (own[rare] & LOW) ^ AFTER])
+        pairs = _pair(_before(tokens, offsets), tokens)
+        return (np.concatenate([single, pairs]), np.concatenate([self.word_piece(single), self.pair_piece(pairs)]),
+                (position, at, rare))
 
     def scores(self, offsets: np.ndarray, asker: tuple[np.ndarray, ...], levels: np.ndarray) -> np.ndarray:
         """log10 P(token | token before it) for every token, from the levels of the entries asked for."""
-        position, at, rare, short = asker
+        position, at, rare = asker
         count, after = self.counts[at].astype(float), self.followers[at].astype(float)
-        count[rare], after[short], together = np.split(MIDDLE[levels], [len(rare), len(rare) + len(short)])
+        count[rare], after[rare], together = np.split(MIDDLE[levels], [len(rare), 2 * len(rare)])
         alone = (count + 1) / (self.tokens + self.distinct + 1)
         here = position[:-1]
         earlier = np.concatenate([position[-1:], here[:-1]])
         earlier[offsets[:-1][offsets[:-1] < len(here)]] = position[-1]
-        seen, follow = np.maximum(count[earlier], together), np.maximum(after[earlier], 1)
+        seen = np.maximum(count[earlier], together)
+        follow = np.clip(after[earlier], 1, np.maximum(seen, 1))  # no word has more followers than occurrences
         return np.log10((together + follow * alone[here]) / (seen + follow))
 
 
@@ -156,64 +174,64 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def train(texts: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
     """Learn from the column text of ``texts``, whose word counts are ``counts``: a model and its filter (piece, bits)."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("count") * FREQUENT >= tokens).toArrow()
-    frequent, number = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
+    top = counts.where(F.col("count") * FREQUENT >= tokens)
+    found = top.toArrow()
+    frequent, number = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
     if not len(frequent):
         frequent, number = np.array([END]), np.zeros(1, np.int64)
     order = np.argsort(frequent)
     model = Model(tokens, distinct, frequent[order], number[order], np.zeros(len(order), np.int64),
-                  pieces=max(1, -(-tokens * BITS_PER_TOKEN // (8 * PIECE))))
+                  max(1, -(-tokens // PIECE)), max(1, -(-2 * distinct // PIECE)))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=4 << 20):
             found, offsets = _tokens(batch["text"])
-            first = _before(found, offsets)
-            pieces = shared.value.place(first, found)
-            pairs = _pair(first, found)
+            pairs, number = _totals(_pair(_before(found, offsets), found))
+            pieces = shared.value.pair_piece(pairs)
             order = np.argsort(pieces, kind="stable")
             used, starts = np.unique(pieces[order], return_index=True)
-            parts = [_totals(x) for x in np.split(pairs[order], starts[1:])]
-            yield pa.record_batch({"piece": used, "pairs": [x.tobytes() for x, _ in parts],
-                                   "counts": [n.astype(np.uint32).tobytes() for _, n in parts]})
+            yield pa.record_batch({"piece": used, "pairs": [x.tobytes() for x in np.split(pairs[order], starts[1:])],
+                                   "counts": [x.tobytes() for x in np.split(number[order].astype(np.uint32), starts[1:])]})
 
-    def build(table: pa.Table) -> pa.Table:
-        model = shared.value
+    def build_pairs(table: pa.Table) -> pa.Table:
         pairs, number = _totals(*(np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
                                   for name, kind in (("pairs", np.uint64), ("counts", np.uint32))))
-        first, seen = _totals(pairs >> HALF, number)
-        _, after = _totals(pairs >> HALF)
-        # A spread word has only part of its pairs here; the parts are summed by the caller.
-        spread = model.frequent[model.counts * SPREAD >= model.tokens]
-        low = np.sort(spread & LOW)
-        part = np.isin(first, low)
-        bits = np.zeros(PIECE * 8, bool)
-        entries = [(pairs + PAIR, number), (first[~part] + SEEN, seen[~part]), (first[~part] + AFTER, after[~part])]
-        for keys, amounts in entries:
-            levels = np.frexp(amounts.astype(float))[1]
-            for level in range(1, int(levels.max(initial=0)) + 1):
-                for bit in model.bits(keys[levels >= level], level):
-                    bits[bit] = True
-        return pa.table({"piece": table["piece"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()],
-                         "spread": [np.stack([first[part], after[part].astype(np.uint64)]).tobytes()]})
-
-    built = written(texts.mapInArrow(deal, "piece long, pairs binary, counts binary").groupBy("piece")
-                    .applyInArrow(build, "piece long, bits binary, spread binary"), "filter")
-    low = {int(x & LOW): k for k, x in enumerate(model.frequent) if model.counts[k] * SPREAD >= tokens}
-    for spread in built.select("spread").toArrow()["spread"]:
-        for word, after in np.frombuffer(spread.as_py(), np.uint64).reshape(2, -1).T:
-            model.followers[low[int(word)]] += int(after)
-    return model, built.select("piece", "bits")
-
-
-def _gathered(model: Model, built: DataFrame) -> np.ndarray:
-    """All pieces of the filter end to end."""
+        first, after = _totals(pairs >> HALF)
+        return pa.table({"piece": table["piece"][:1], "bits": [_filter(pairs, number)],
+                         "first": [first.astype(np.int64)], "after": [after.astype(np.int64)]})
+
+    def build_words(table: pa.Table) -> pa.Table:
+        keys, number = _totals(table["key"].to_numpy().view(np.uint64), table["count"].to_numpy())
+        return pa.table({"piece": table["piece"][:1], "bits": [_filter(keys, number)]})
+
+    pairs = written(texts.mapInArrow(deal, "piece long, pairs binary, counts binary").groupBy("piece")
+                    .applyInArrow(build_pairs, "piece long, bits binary, first array<long>, after array<long>"), "pairs")
+    # Every piece has some of a word's followers.
+    followers = written(pairs.select(F.inline(F.arrays_zip("first", "after"))).groupBy("first")
+                        .agg(F.sum("after").alias("after")), "followers")
+    low = F.col("word").bitwiseAND(F.lit(int(LOW)))
+    known = followers.join(F.broadcast(top.select(low.alias("first")).distinct()), "first").orderBy("first").toArrow()
+    if known.num_rows:
+        model.followers = known["after"].to_numpy()[np.searchsorted(known["first"].to_numpy(), (model.frequent & LOW).astype(np.int64))]
+
+    seen, after = (int(x) for x in signed(np.array([SEEN, AFTER])))
+    singles = (counts.select(F.col("word").bitwiseXOR(F.lit(seen)).alias("key"), "count")
+               .union(followers.select(F.col("first").bitwiseXOR(F.lit(after)), "after")))
+    piece = F.shiftright(F.col("key").bitwiseAND(F.lit(int(LOW))) * F.lit(model.word_pieces), 32) + model.pair_pieces
+    words = written(singles.select(piece.cast("long").alias("piece"), "key", "count").groupBy("piece")
+                    .applyInArrow(build_words, "piece long, bits binary"), "words")
+    return model, pairs.select("piece", "bits").union(words)
+
+
+def _gathered(model: Model, built: DataFrame) -> Model:
+    """The model with all pieces of its filter. A piece that was never built is one empty word, the first of all."""
     found = built.toArrow()
-    filter_words = np.zeros(model.pieces * PIECE // 8, np.uint64)
-    for piece, bits in zip(found["piece"], found["bits"]):
-        start = piece.as_py() * PIECE // 8
-        filter_words[start:start + PIECE // 8] = np.frombuffer(bits.as_py(), np.uint64)
-    return filter_words
+    sizes, starts = np.ones(model.pieces, np.uint64), np.zeros(model.pieces, np.uint64)
+    pieces, lengths = found["piece"].to_numpy(), pc.binary_length(found["bits"]).to_numpy().astype(np.uint64) // np.uint64(8)
+    sizes[pieces], starts[pieces] = lengths, np.cumsum(lengths) - lengths + np.uint64(1)
+    bits = np.frombuffer(b"".join([bytes(8), *(x.as_buffer() for x in found["bits"])]), np.uint64)
+    return replace(model, bits=bits, starts=starts, sizes=sizes)
 
 
 def _rated(model: Model, ids: pa.Array, held_out: pa.Array, tokens: np.ndarray, offsets: np.ndarray,
@@ -231,14 +249,15 @@ def _rated(model: Model, ids: pa.Array, held_out: pa.Array, tokens: np.ndarray,
 
 
 def _rated_by_broadcast(texts: DataFrame, model: Model, built: DataFrame, schema: str) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(replace(model, words=_gathered(model, built)))
+    shared = texts.sparkSession.sparkContext.broadcast(_gathered(model, built))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in slices(batches):
             tokens, offsets = _tokens(batch["text"])
             keys, pieces, asker = model.asked(tokens, offsets)
-            scores = model.scores(offsets, asker, model.read(model.words, keys, pieces))
+            levels = _levels(model.bits, keys, model.starts[pieces], model.sizes[pieces])
+            scores = model.scores(offsets, asker, levels)
             yield _rated(model, batch["doc_id"], batch["held_out"], tokens, offsets, scores)
 
     return texts.mapInArrow(score, schema)
@@ -280,9 +299,9 @@ def _rated_by_questions(texts: DataFrame, model: Model, built: DataFrame, schema
 
     def answer(bits: pa.Table, asked: pa.Table) -> pa.Table:
         # A piece without any entry was never built.
-        words = np.frombuffer(bits["bits"][0].as_py(), np.uint64) if bits.num_rows else np.zeros(PIECE // 8, np.uint64)
+        words = np.frombuffer(bits["bits"][0].as_py(), np.uint64) if bits.num_rows else np.zeros(1, np.uint64)
         keys = [np.frombuffer(x.as_py(), np.uint64) for x in asked["keys"]]
-        levels = [Model.read(words, x, np.zeros(len(x), np.int64)).tobytes() for x in keys]
+        levels = [_levels(words, x, np.zeros(len(x), np.uint64), np.full(len(x), len(words), np.uint64)).tobytes() for x in keys]
         return pa.table({"slice": asked["slice"], "piece": asked["piece"], "levels": pa.array(levels, pa.binary())})
 
     asked = (parts.select("slice", "text").mapInArrow(ask, "slice long, piece long, keys binary")
@@ -320,7 +339,8 @@ def score_texts(docs: DataFrame, learn: Column, max_bytes: int = MAX_BYTES) -> D
     counts = _word_counts(learnt)
     model, built = train(learnt, counts)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    rate = _rated_by_broadcast if model.pieces * PIECE <= max_bytes else _rated_by_questions
+    size = built.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
+    rate = _rated_by_broadcast if size <= max_bytes else _rated_by_questions
     rows = written(rate(texts, model, built, f"doc_id {id_type}, held_out boolean, n_tokens long, known long, "
                                              "logs double, score double, rare array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "scores")

@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ordermart.llm import language_id, neighbours
+from ordermart.llm import language_id, language_model, neighbours
 from ordermart.llm.html_text import extract_text, visible_text
 from ordermart.llm.language_id import identify_languages
 from ordermart.llm.language_model import score_texts
@@ -72,6 +72,30 @@ def test_language_model_keeps_rare_pairs_whatever_the_filter_may_take(spark):
         assert small[k].score == pytest.approx(own.score) and small[k].n_known == own.n_known
 
 
+@pytest.mark.parametrize("max_bytes", [1 << 10, 1 << 27])
+def test_language_model_stays_close_to_exact_pair_counts(spark, monkeypatch, max_bytes):
+    """Small pieces, all full, and one word that starts most pairs."""
+    monkeypatch.setattr(language_model, "PIECE", 1 << 11)
+    rng = random.Random(11)
+    texts = [" ".join(w for _ in range(rng.randint(0, 60)) for w in ("the", f"w{int(rng.paretovariate(0.5)) % 9000}"))
+             for _ in range(900)]
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 != 0, max_bytes).collect()}
+    tokens = [[*text.split(), None] for text in texts]
+    learnt = [own for k, own in enumerate(tokens) if k % 4]
+    single = Counter(w for own in learnt for w in own)
+    double = Counter(pair for own in learnt for pair in zip([None, *own], own))
+    follow = Counter(first for first, _ in double)
+    total, held = sum(single.values()) + len(single) + 1, [k for k in found if k % 4 == 0]
+
+    def exact(first, word):
+        after = max(follow[first], 1)
+        return math.log10((double[first, word] + after * (single[word] + 1) / total) / (single[first] + after))
+
+    expected = sum(exact(*pair) for k in held for pair in zip([None, *tokens[k]], tokens[k]))
+    assert abs(sum(found[k] for k in held) - expected) < 0.01 * sum(len(tokens[k]) for k in held)
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"en": "the of and that with from this which have".split(), "de": "der und nicht mit auch über wird sich eine".split(),
              "fr": "les des est une dans pour qui avec être".split()}
