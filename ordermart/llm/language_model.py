@@ -3,8 +3,8 @@
 Training counts are rounded on a log scale with four steps for each doubling. A count of level ``k`` is
 stored as ``k`` entries (n-gram, 1) ... (n-gram, k) in a Bloom filter, and read back by probing levels until
 one is missing. The filter consists of pieces, each as large as its own entries need, so false hits are as
-rare in a large corpus as in a small one. N-grams are dealt to pieces by their own hash: no piece grows
-with a frequent word. While all pieces together are small enough, every worker gets them by broadcast. A
+rare in a large corpus as in a small one. Pairs that begin with the same word are dealt over as many pieces
+as its count asks for, so no piece grows with a frequent word. While all pieces together are small enough, every worker gets them by broadcast. A
 larger filter stays where it is: each slice of text asks the pieces for its distinct n-grams, and the
 answers come back to the slice. Scores are the same.
 
@@ -28,12 +28,14 @@ from ordermart.llm.storage import written
 from ordermart.llm.texts import BASE, mix, signed, slices, text_bytes, words
 
 #: A filter of more bytes is not broadcast.
-MAX_BYTES = 128 << 20
-#: An entry sets so many bits within one 64-bit word of its piece, which has so many bits for each entry.
-PROBES = 5
-BITS_PER_ENTRY = 20
+MAX_BYTES = 192 << 20
+#: An entry sets so many bits in each of two 64-bit words of its piece, which has so many bits for each entry.
+PROBES = 3
+BITS_PER_ENTRY = 14
 #: Each piece of the filter is built by one task from about so many n-grams, at most.
 PIECE = 1 << 20
+#: No word puts more than one in so many of these into one piece.
+SPREAD = 16
 #: Slices of text for each piece whose questions one task answers at once.
 ASKING = 16
 #: Words that each are one in so many of all tokens have exact counts, broadcast as a table of at most this length.
@@ -70,13 +72,15 @@ def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[starts], sums
 
 
-def _places(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """For an entry of each key: its word among the ``size`` words of a piece, and the bits it sets there."""
-    entry = mix(keys + np.uint64(level * BASE % (1 << 64)))
-    mask = np.zeros(len(keys), np.uint64)
-    for k in range(PROBES):
-        mask |= np.uint64(1) << (entry >> np.uint64(6 * k) & np.uint64(63))
-    return (entry >> HALF) * np.asarray(size, np.uint64) >> HALF, mask
+def _places(keys: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For an entry of each key: two words among the ``size`` words of a piece, and the bits it sets in each."""
+    entry = keys + np.uint64(level * BASE % (1 << 64))
+    for _ in range(2):
+        entry = mix(entry + np.uint64(BASE))
+        mask = np.zeros(len(keys), np.uint64)
+        for k in range(PROBES):
+            mask |= np.uint64(1) << (entry >> np.uint64(6 * k) & np.uint64(63))
+        yield (entry >> HALF) * np.asarray(size, np.uint64) >> HALF, mask
 
 
 def _filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -84,7 +88,8 @@ def _filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
     levels = np.searchsorted(STEPS, counts, side="right") - 1
     bits = np.zeros(-(-int(levels.sum()) * BITS_PER_ENTRY // 64), np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        np.bitwise_or.at(bits, *_places(keys[levels >= level], level, len(bits)))
+        for place, mask in _places(keys[levels >= level], level, len(bits)):
+            np.bitwise_or.at(bits, place, mask)
     return bits.tobytes()
 
 
@@ -92,8 +97,10 @@ def _levels(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.nd
     """The highest level found for each key, whose piece has ``sizes`` words of ``bits`` from ``starts`` on."""
     found, live, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
     while len(live):
-        place, mask = _places(keys[live], level, sizes[live])
-        live = live[bits[starts[live] + place] & mask == mask]
+        held, start = np.ones(len(live), bool), starts[live]
+        for place, mask in _places(keys[live], level, sizes[live]):
+            held &= bits[start + place] & mask == mask
+        live = live[held]
         found[live] = level
         level += 1
     return found
@@ -110,8 +117,10 @@ class Model:
     counts: np.ndarray
     followers: np.ndarray
     #: The filter has pieces for pairs, then pieces for single words.
-    pair_pieces: int = 1
-    word_pieces: int = 1
+    pair_pieces: int
+    word_pieces: int
+    #: N-grams that a piece is meant for.
+    piece: int
     #: All pieces end to end, where each begins, and its number of words.
     bits: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     starts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
@@ -122,7 +131,21 @@ class Model:
         return self.pair_pieces + self.word_pieces
 
     def pair_piece(self, pairs: np.ndarray) -> np.ndarray:
-        return ((mix(pairs) & LOW) * np.uint64(self.pair_pieces) >> HALF).astype(np.int64)
+        """The piece of each pair: one of those that begin at its first word's, as many as that word's count asks for."""
+        first = pairs >> HALF
+        at = np.minimum(np.searchsorted(self.spread_words, first), len(self.spread_words) - 1)
+        width = np.where(self.spread_words[at] == first, self.spread[at], self.width(self.tokens // FREQUENT))
+        home = (mix(first) & LOW) * np.uint64(self.pair_pieces) >> HALF
+        return ((home + ((mix(pairs) & LOW) * width >> HALF)) % np.uint64(self.pair_pieces)).astype(np.int64)
+
+    def width(self, count: np.ndarray | int) -> np.ndarray:
+        """Over how many pieces the pairs that begin with a word of this count are dealt."""
+        return np.minimum(1 + np.asarray(count) * SPREAD // self.piece, self.pair_pieces).astype(np.uint64)
+
+    def __post_init__(self) -> None:
+        order = np.lexsort((-self.counts, self.frequent & LOW))
+        self.spread_words, first = np.unique((self.frequent & LOW)[order], return_index=True)
+        self.spread = self.width(self.counts[order][first])
 
     def word_piece(self, keys: np.ndarray) -> np.ndarray:
         return self.pair_pieces + ((keys & LOW) * np.uint64(self.word_pieces) >> HALF).astype(np.int64)
@@ -146,6 +169,7 @@ class Model:
         position, at, rare = asker
         count, after = self.counts[at].astype(float), self.followers[at].astype(float)
         count[rare], after[rare], together = np.split(MIDDLE[levels], [len(rare), 2 * len(rare)])
+        after[rare] += 1  # the filter holds followers beyond the first
         alone = (count + 1) / (self.tokens + self.distinct + 1)
         here = position[:-1]
         earlier = np.concatenate([position[-1:], here[:-1]])
@@ -174,14 +198,13 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def train(texts: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
     """Learn from the column text of ``texts``, whose word counts are ``counts``: a model and its filter (piece, bits)."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("count") * FREQUENT >= tokens)
-    found = top.toArrow()
+    found = counts.where(F.col("count") * FREQUENT >= tokens).toArrow()
     frequent, number = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
     if not len(frequent):
         frequent, number = np.array([END]), np.zeros(1, np.int64)
     order = np.argsort(frequent)
     model = Model(tokens, distinct, frequent[order], number[order], np.zeros(len(order), np.int64),
-                  max(1, -(-tokens // PIECE)), max(1, -(-2 * distinct // PIECE)))
+                  max(1, -(-tokens // PIECE)), max(1, -(-2 * distinct // PIECE)), PIECE)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,25 +222,26 @@ def train(texts: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
                                   for name, kind in (("pairs", np.uint64), ("counts", np.uint32))))
         first, after = _totals(pairs >> HALF)
         return pa.table({"piece": table["piece"][:1], "bits": [_filter(pairs, number)],
-                         "first": [first.astype(np.int64)], "after": [after.astype(np.int64)]})
+                         "first": [first.astype(np.uint32).view(np.int32)], "after": [after.astype(np.int32)]})
 
     def build_words(table: pa.Table) -> pa.Table:
         keys, number = _totals(table["key"].to_numpy().view(np.uint64), table["count"].to_numpy())
         return pa.table({"piece": table["piece"][:1], "bits": [_filter(keys, number)]})
 
     pairs = written(texts.mapInArrow(deal, "piece long, pairs binary, counts binary").groupBy("piece")
-                    .applyInArrow(build_pairs, "piece long, bits binary, first array<long>, after array<long>"), "pairs")
-    # Every piece has some of a word's followers.
+                    .applyInArrow(build_pairs, "piece long, bits binary, first array<int>, after array<int>"), "pairs")
+    # Several pieces may have some of a word's followers.
     followers = written(pairs.select(F.inline(F.arrays_zip("first", "after"))).groupBy("first")
                         .agg(F.sum("after").alias("after")), "followers")
-    low = F.col("word").bitwiseAND(F.lit(int(LOW)))
-    known = followers.join(F.broadcast(top.select(low.alias("first")).distinct()), "first").orderBy("first").toArrow()
-    if known.num_rows:
-        model.followers = known["after"].to_numpy()[np.searchsorted(known["first"].to_numpy(), (model.frequent & LOW).astype(np.int64))]
+    lows = (model.frequent & LOW).astype(np.uint32).view(np.int32)
+    known = followers.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table({"first": np.unique(lows)}))), "first")
+    if (known := known.orderBy("first").toArrow()).num_rows:
+        model.followers = known["after"].to_numpy()[np.searchsorted(known["first"].to_numpy(), lows)]
 
     seen, after = (int(x) for x in signed(np.array([SEEN, AFTER])))
-    singles = (counts.select(F.col("word").bitwiseXOR(F.lit(seen)).alias("key"), "count")
-               .union(followers.select(F.col("first").bitwiseXOR(F.lit(after)), "after")))
+    low = F.col("first").cast("long").bitwiseAND(F.lit(int(LOW)))
+    singles = (counts.where(F.col("count") * FREQUENT < tokens).select(F.col("word").bitwiseXOR(F.lit(seen)).alias("key"), "count")
+               .union(followers.where("after > 1").select(low.bitwiseXOR(F.lit(after)), F.col("after") - 1)))
     piece = F.shiftright(F.col("key").bitwiseAND(F.lit(int(LOW))) * F.lit(model.word_pieces), 32) + model.pair_pieces
     words = written(singles.select(piece.cast("long").alias("piece"), "key", "count").groupBy("piece")
                     .applyInArrow(build_words, "piece long, bits binary"), "words")
