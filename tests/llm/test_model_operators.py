@@ -178,6 +178,45 @@ def test_licenses_from_notices_and_folders(spark):
     assert file_licenses(files.where("false")).count() == 0
 
 
+def test_standard_headers_and_full_license_texts(spark):
+    """Shortened licence texts and headers as they stand in source files; the names are made up for the test."""
+    bsd = """Copyright (c) 2019, Jane Doe
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice.
+"""
+    cases = [
+        ("MIT", "MIT License\n\nCopyright (c) 2020 Jane Doe\n\nPermission is hereby granted, free of charge, to any person obtaining a "
+                "copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without "
+                "restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, "
+                "sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do "
+                "so, subject to the following conditions:\n\nThe above copyright notice shall be included."),
+        ("BSD-2-Clause", bsd),
+        ("BSD-3-Clause", bsd + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or "
+                               "promote products derived from\n   this software without specific prior written permission.\n"),
+        ("GPL-3.0", "      GNU GENERAL PUBLIC LICENSE\n        Version 3, 29 June 2007\n\n Everyone is permitted to copy this document."),
+        ("GPL-2.0", "/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General "
+                    "Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your "
+                    "option) any later version.\n *\n * It comes without warranty.\n */\nint main() {}"),
+        ("Apache-2.0", "# Copyright 2021 Jane Doe. All rights reserved.\n#\n# Licensed under the Apache License, Version 2.0 (the "
+                       "\"License\");\n# you may not use this file except in compliance with the License.\n# You may obtain a copy of "
+                       "the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n\nimport os"),
+        ("MPL-2.0", "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was "
+                    "not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.\n\nfn main() {}"),
+        ("MIT", "// SPDX-License-Identifier: MIT\nfn main() {}"),
+        (None, "The driver lost her license\nand asked for permission to drive."),
+        ("LicenseRef-Proprietary", "Made in 2019.\nAll rights reserved."),
+    ]
+    plain = [(f"plain/{k}", f"line {k} of the text\nand it is of no use to any person") for k in range(40)]
+    files = spark.createDataFrame([(f"{k}/x", text) for k, (_, text) in enumerate(cases)] + plain, "path string, text string")
+    files = files.withColumns({name: F.lit(1) for name in ("folder", "given", "above", "words")})
+    found = {r.path: r.license for r in file_licenses(files).collect()}
+    assert {path: name for path, name in found.items() if name} == {f"{k}/x": name for k, (name, _) in enumerate(cases) if name}
+
+
 def test_an_unknown_license_file_ends_inheritance_from_above(spark):
     rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE", "Terms that nobody knows."), ("a/b/one.py", "x"),
             ("c/NOTICE", "Thanks to all."), ("c/two.py", "x")]
