@@ -20,7 +20,6 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -248,13 +247,18 @@ def train(texts: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
     return model, pairs.select("piece", "bits").union(words)
 
 
-def _gathered(model: Model, built: DataFrame) -> Model:
-    """The model with all pieces of its filter. A piece that was never built is one empty word, the first of all."""
-    found = built.toArrow()
+def _gathered(model: Model, built: DataFrame, size: int) -> Model:
+    """The model with all ``size`` bytes of its filter, fetched a partition at a time.
+
+    A piece that was never built is one empty word, the first of all.
+    """
     sizes, starts = np.ones(model.pieces, np.uint64), np.zeros(model.pieces, np.uint64)
-    pieces, lengths = found["piece"].to_numpy(), pc.binary_length(found["bits"]).to_numpy().astype(np.uint64) // np.uint64(8)
-    sizes[pieces], starts[pieces] = lengths, np.cumsum(lengths) - lengths + np.uint64(1)
-    bits = np.frombuffer(b"".join([bytes(8), *(x.as_buffer() for x in found["bits"])]), np.uint64)
+    bits, end = np.zeros(1 + size // 8, np.uint64), 1
+    for piece, found in built.toLocalIterator():
+        words = np.frombuffer(found, np.uint64)
+        sizes[piece], starts[piece] = len(words), end
+        bits[end:end + len(words)] = words
+        end += len(words)
     return replace(model, bits=bits, starts=starts, sizes=sizes)
 
 
@@ -272,8 +276,8 @@ def _rated(model: Model, ids: pa.Array, held_out: pa.Array, tokens: np.ndarray,
         "score": np.add.reduceat(scores, starts), "rare": pa.ListArray.from_arrays(rare, signed(tokens[~known]))})
 
 
-def _rated_by_broadcast(texts: DataFrame, model: Model, built: DataFrame, schema: str) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_gathered(model, built))
+def _rated_by_broadcast(texts: DataFrame, model: Model, schema: str) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -364,10 +368,11 @@ def score_texts(docs: DataFrame, learn: Column, max_bytes: int = MAX_BYTES) -> D
     model, built = train(learnt, counts)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     size = built.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
-    rate = _rated_by_broadcast if size <= max_bytes else _rated_by_questions
-    rows = written(rate(texts, model, built, f"doc_id {id_type}, held_out boolean, n_tokens long, known long, "
-                                             "logs double, score double, rare array<long>")
-                   .withColumn("row", F.monotonically_increasing_id()), "scores")
+    schema = (f"doc_id {id_type}, held_out boolean, n_tokens long, known long, logs double, score double, "
+              "rare array<long>")
+    rated = (_rated_by_broadcast(texts, _gathered(model, built, size), schema) if size <= max_bytes
+             else _rated_by_questions(texts, model, built, schema))
+    rows = written(rated.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
               .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))
     shift = math.log10(model.tokens + model.distinct + 1)
