@@ -110,3 +110,11 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, name):
 def test_stream_without_files_fails(spark):
     with pytest.raises(FileNotFoundError):
         so.stream_order_upserts(spark, tempfile.mkdtemp(), tempfile.mkdtemp())
+
+
+def test_state_lies_in_rocksdb_and_settings_of_the_session_stay(spark, staged, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    so.stream_daily_order_counts(spark, staged[1], str(tmp_path))
+    assert spark.conf.get(name) == before
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
