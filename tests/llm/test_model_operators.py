@@ -5,6 +5,7 @@ import os
 import random
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from ordermart.llm.licenses import file_licenses
 from ordermart.llm.neighbours import nearest_vectors
 from ordermart.llm.pieces import Encoder, decode_ids, encode_texts
 from ordermart.llm.queries import piece_model
+from ordermart.session import shared_dir
 
 
 def test_pieces_equal_the_library_and_decode_back(spark):
@@ -72,6 +74,15 @@ def test_language_model_keeps_rare_pairs_whatever_the_filter_may_take(spark):
         assert small[k].score == pytest.approx(own.score) and small[k].n_known == own.n_known
 
 
+def test_language_model_asks_a_large_filter_for_many_texts_together(spark):
+    docs = spark.range(600).selectExpr("id doc_id", "repeat(concat('w', id, ' the '), 200) text").repartition(1)
+    stored = Path(shared_dir(spark), "corpus")
+    before = set(stored.glob("slices-*"))
+    assert score_texts(docs, F.lit(True), 1 << 10).where("score < 0").count() == 600
+    asked, = set(stored.glob("slices-*")) - before
+    assert spark.read.parquet(str(asked)).count() == 1
+
+
 @pytest.mark.parametrize("max_bytes", [1 << 10, 1 << 27])
 def test_language_model_stays_close_to_exact_pair_counts(spark, monkeypatch, max_bytes):
     """Small pieces, all full, and one word that starts most pairs."""
