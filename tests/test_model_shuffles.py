@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from edge_model import edge_model
+from ordermart.plans.mart import sales_mart
 from ordermart.plans.orders import multi_category_order_lines
 from ordermart.plans.products import product_scorecard
 from ordermart.sources.model import current_orders, distinct_lines
@@ -41,6 +43,14 @@ def test_categories_of_an_order_are_counted_where_its_lines_are_read(spark, larg
     assert plan.count("Scan ExistingRDD[order_detail_id") == 1
 
 
+def test_mart_lines_meet_the_texts_of_their_order_where_they_are_written(spark, large_sides):
+    mart = sales_mart(edge_model(spark), 1, 1)
+    by_product = [line for line in _plan(mart).splitlines() if "Exchange hashpartitioning(product_id" in line]
+    assert by_product and _plan(mart).count("Exchange hashpartitioning(_place") == 2
+    places = mart.select(F.trunc("order_date", "month").alias("month"), F.spark_partition_id().alias("part")).distinct()
+    assert {r["count"] for r in places.groupBy("month").count().collect()} == {1}
+
+
 def test_copies_go_and_the_latest_version_stays(spark):
     early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
     day = dt.date(2024, 1, 1)
