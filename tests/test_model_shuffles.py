@@ -1,14 +1,17 @@
 """The model deals order versions and lines by order once, with no table of a whole file in a task before that."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from edge_model import edge_model
+from ordermart.plans.customers import multi_category_customers
 from ordermart.plans.mart import sales_mart
 from ordermart.plans.orders import multi_category_order_lines
 from ordermart.plans.products import product_scorecard
+from ordermart.plans.trends import category_cumulative_sales
 from ordermart.sources.model import current_orders, distinct_lines
 from ordermart.sources.tables import SCHEMAS
 
@@ -51,6 +54,16 @@ def test_mart_lines_meet_the_texts_of_their_order_where_they_are_written(spark,
     assert {r["count"] for r in places.groupBy("month").count().collect()} == {1}
 
 
+def test_running_totals_of_categories_deal_lines_by_product_once(spark, large_sides):
+    plan = _plan(category_cumulative_sales(edge_model(spark)))
+    assert not re.search(r"Exchange hashpartitioning\(product_id#\w+, new_order_date", plan)
+
+
+def test_categories_of_a_customer_need_no_pairs_with_products(spark, large_sides):
+    plan = _plan(multi_category_customers(edge_model(spark)))
+    assert not re.search(r"Exchange hashpartitioning\(customer_id#\w+, product_id", plan)
+
+
 def test_copies_go_and_the_latest_version_stays(spark):
     early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
     day = dt.date(2024, 1, 1)
