@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ordermart.llm import language_id, language_model, neighbours
+from ordermart.llm import language_id, language_model, neighbours, pieces
 from ordermart.llm.html_text import extract_text, visible_text
 from ordermart.llm.language_id import identify_languages
 from ordermart.llm.language_model import score_texts
@@ -39,6 +39,27 @@ def test_pieces_equal_the_library_and_decode_back(spark):
     assert all(r.text == r.back for r in decode_ids(encoded, piece_model(), "pieces", "back").collect())
 
 
+def test_words_that_come_again_outlast_new_ones(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 40)
+    with open(piece_model(), "rb") as file:
+        own = Encoder(file.read())
+    searched, search = [], own._together
+    monkeypatch.setattr(own, "_together", lambda words: searched.extend(words) or search(words))
+    for k in range(20):
+        own.encode_all(["the same words " + " ".join(f"new{k}x{n}" for n in range(10))])
+    assert [searched.count(f"▁{word}") for word in ("the", "same", "words")] == [1, 1, 1]
+    assert sum(map(len, own.remembered.values())) <= 40
+
+
+def test_decoding_keeps_nulls_and_marks_broken_characters():
+    with open(piece_model(), "rb") as file:
+        own = Encoder(file.read())
+    whole = np.frombuffer(own.encode("a 𓀀"), np.int32).tolist()
+    lists = pa.array([None, [], whole, whole[:-1]], pa.list_(pa.int32()))
+    assert own.decode_all(lists[1:]).to_pylist() == ["", "a 𓀀", "a \ufffd"]
+    assert own.decode_all(lists).to_pylist()[0] is None
+
+
 def test_language_model_counts_exactly_and_beats_single_words(spark):
     rng = random.Random(4)
     follow = {w: rng.sample("alpha beta gamma delta epsilon zeta".split(), 2) for w in "alpha beta gamma delta epsilon zeta".split()}
